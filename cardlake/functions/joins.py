@@ -1,0 +1,20 @@
+"""Join helpers.
+
+Broadcasting is used only for catalog tables whose size is checked first: the
+check counts at most `max_rows + 1` rows, so it costs one tiny job, and a table
+over the bound falls back to a normal shuffle join that adaptive execution may
+still convert at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CATALOG_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_MAX_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows, else return it unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
