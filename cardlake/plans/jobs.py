@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import quality, reports, spend
+from cardlake.operators import (audit, authorization, designs, guards, issuance, lifecycle, maintenance, quality,
+                                replay, reports, spend)
+from cardlake.sources import requests
 from cardlake.sources.tables import Tables
 
 
@@ -122,3 +124,194 @@ def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
 def derived_column_drift(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return quality.derived_column_drift(t["customers"], t["cards"])
+
+
+# Authorization ---------------------------------------------------------------------------
+
+def _auth_inputs(t: Tables):
+    return t["auth_requests"], t["cards"], t["card_accounts"], t["card_limits"], t["card_transactions"]
+
+
+def authorize_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return authorization.authorize_transactions(*_auth_inputs(_t(spark, base)))
+
+
+def authorized_transaction_rows(spark: SparkSession, base: str) -> DataFrame:
+    return authorization.authorized_transaction_rows(*_auth_inputs(_t(spark, base)))
+
+
+def apply_balances(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    verdicts = authorization.decisions(authorization.decide(*_auth_inputs(t)))
+    accepted = authorization.accepted_amounts(verdicts, replay.parsed_auth_requests(t["auth_requests"]))
+    return authorization.apply_balances(t["card_accounts"], accepted).drop("updated_at")
+
+
+def decline_summary_by_day(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    verdicts = authorization.decisions(authorization.decide(*_auth_inputs(t)))
+    return authorization.decline_summary_by_day(verdicts, replay.parsed_auth_requests(t["auth_requests"]))
+
+
+def card_request_timeline(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    verdicts, _ = authorization.card_request_timeline(t["auth_requests"], t["card_requests"], t["cards"],
+                                                      t["card_accounts"], t["card_limits"], t["card_transactions"])
+    return verdicts.select(*authorization.DECISION_COLUMNS)
+
+
+def typed_load_auth_requests(spark: SparkSession, base: str) -> DataFrame:
+    return requests.typed_load_auth_requests(_t(spark, base)["auth_requests"])
+
+
+def dedupe_auth_requests(spark: SparkSession, base: str) -> DataFrame:
+    return maintenance.dedupe_auth_requests(_t(spark, base)["auth_requests"])
+
+
+def dedupe_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return maintenance.dedupe_transactions(_t(spark, base)["card_transactions"])
+
+
+# Lifecycle -------------------------------------------------------------------------------
+
+def update_card_status(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return lifecycle.update_card_status(t["card_requests"], t["cards"]).select(*lifecycle.STATUS_RESULT_COLUMNS)
+
+
+def validate_transitions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return lifecycle.validate_transitions(t["card_requests"], t["cards"])
+
+
+def block_cards(spark: SparkSession, base: str) -> DataFrame:
+    return lifecycle.block_cards(_t(spark, base)["card_requests"])
+
+
+def status_history(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return lifecycle.status_history(lifecycle.update_card_status(t["card_requests"], t["cards"]))
+
+
+def assign_history_ids(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    moves = lifecycle.applied_moves(lifecycle.update_card_status(t["card_requests"], t["cards"]))
+    return lifecycle.assign_history_ids(moves)
+
+
+def upsert_cards_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    rows = lifecycle.update_card_status(t["card_requests"], t["cards"])
+    return lifecycle.upsert_cards_snapshot(t["cards"], rows).select(
+        "card_id", "status", "activated_at", "cancelled_at", "cancellation_reason", "updated_at")
+
+
+# Issuance --------------------------------------------------------------------------------
+
+def issue_eligibility(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return issuance.issue_eligibility(t["issue_requests"], t["customers"], t["card_types"])
+
+
+def apply_request_defaults(spark: SparkSession, base: str) -> DataFrame:
+    return issuance.apply_request_defaults(_t(spark, base)["issue_requests"])
+
+
+def _issuance(t: Tables) -> DataFrame:
+    return issuance.decide_issuance(t["issue_requests"], t["customers"], t["card_types"], t["design_templates"])
+
+
+def issue_cards(spark: SparkSession, base: str) -> DataFrame:
+    return issuance.issue_results(_issuance(_t(spark, base)))
+
+
+def issued_card_rows(spark: SparkSession, base: str) -> DataFrame:
+    return issuance.issued_card_rows(_issuance(_t(spark, base)))
+
+
+# Designs ---------------------------------------------------------------------------------
+
+def _assignments(t: Tables) -> DataFrame:
+    return designs.decide_assignments(t["card_requests"], t["cards"], t["card_types"], t["design_templates"])
+
+
+def design_compatibility(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return designs.design_compatibility(t["card_requests"], t["cards"], t["card_types"], t["design_templates"])
+
+
+def assign_card_designs(spark: SparkSession, base: str) -> DataFrame:
+    return designs.assignment_results(_assignments(_t(spark, base)))
+
+
+def template_download_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return designs.template_download_counts(t["design_templates"], _assignments(t))
+
+
+def touch_templates(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return designs.touch_templates(t["design_templates"], designs.assigned(_assignments(t)))
+
+
+def single_current_design(spark: SparkSession, base: str) -> DataFrame:
+    return designs.single_current_design(_t(spark, base)["card_designs"])
+
+
+# Guards ----------------------------------------------------------------------------------
+
+def guard_positive_amount(spark: SparkSession, base: str) -> DataFrame:
+    return guards.guard_positive_amount(guards.incoming_rows(_t(spark, base)["auth_requests"]))
+
+
+def guard_active_card(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return guards.guard_active_card(guards.incoming_rows(t["auth_requests"]), t["cards"])
+
+
+def guard_single_limit(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return guards.guard_single_limit(guards.incoming_rows(t["auth_requests"]), t["card_limits"])
+
+
+def transaction_guards(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return guards.transaction_guards(guards.incoming_rows(t["auth_requests"]), t["cards"], t["card_limits"])
+
+
+# Audit -----------------------------------------------------------------------------------
+
+def audit_cards(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return audit.audit_cards(t["cards"], lifecycle.update_card_status(t["card_requests"], t["cards"]))
+
+
+def audit_customers(spark: SparkSession, base: str) -> DataFrame:
+    customers = _t(spark, base)["customers"]
+    return audit.snapshot_diff(customers, audit.customers_after_review(customers), "customer_id", "customer",
+                               "customers", at=audit.CUSTOMER_REVIEW_AT)
+
+
+def audit_card_designs(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return audit.audit_card_designs(t["card_designs"], _assignments(t))
+
+
+def audit_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    after = lifecycle.upsert_cards_snapshot(t["cards"], lifecycle.update_card_status(t["card_requests"], t["cards"]))
+    return audit.snapshot_diff(t["cards"], after, "card_id", "card", "cards", at=designs.DEFAULT_AT)
+
+
+# Maintenance -----------------------------------------------------------------------------
+
+def purge_cancelled_cards(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return maintenance.purge_cancelled_cards(t["cards"], t["card_accounts"], t["card_limits"], t["card_designs"],
+                                             t["card_transactions"])
+
+
+def restrict_delete_blocked(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return maintenance.restrict_delete_blocked(t["customers"], t["cards"], t["card_types"], t["design_templates"],
+                                               t["card_designs"], t["card_accounts"], t["card_transactions"])
