@@ -51,7 +51,13 @@ def guard_single_limit(rows: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def transaction_guards(rows: DataFrame, cards: DataFrame, limits: DataFrame) -> DataFrame:
-    """First failing guard of each incoming row; passing rows give none.
+    """First failing guard of each incoming row; passing rows give none."""
+    return (tag_guard_failures(rows, cards, limits).filter(F.col("error_code").isNotNull())
+            .select("request_id", "card_id", "error_code", "guard"))
+
+
+def tag_guard_failures(rows: DataFrame, cards: DataFrame, limits: DataFrame) -> DataFrame:
+    """Incoming rows with error_code and guard of their first failing guard, null when they pass.
 
     Card status and the strictest single limit are looked up with one left join
     each; a card with several limits rows fails when any of them is exceeded.
@@ -65,8 +71,8 @@ def transaction_guards(rows: DataFrame, cards: DataFrame, limits: DataFrame) ->
         (_live_spend() & (F.col("amount") > F.col("min_single")), 51002),
     ])
     guard = F.element_at(F.create_map(*[x for k, v in GUARD_NAMES.items() for x in (F.lit(k), F.lit(v))]), code)
-    return (j.withColumn("error_code", code.cast("int")).filter(F.col("error_code").isNotNull())
-            .select("request_id", "card_id", "error_code", guard.alias("guard")))
+    return (j.withColumn("error_code", code.cast("int")).withColumn("guard", guard)
+            .drop("card_status", "min_single"))
 
 
 def passing_rows(rows: DataFrame, failures: DataFrame) -> DataFrame:

@@ -248,7 +248,11 @@ def first_arrivals(requests: DataFrame, key: str = "request_id", arrival: str =
 
 def parsed_auth_requests(auth_requests: DataFrame) -> DataFrame:
     """Distinct authorization requests with the amount parsed and omitted parameters defaulted."""
-    r = first_arrivals(auth_requests)
+    return auth_request_projection(first_arrivals(auth_requests))
+
+
+def auth_request_projection(r: DataFrame) -> DataFrame:
+    """Parsed amount and defaults of authorization requests, row by row (usable on streams)."""
     return r.select(
         "request_id", "requested_at", "received_at", "card_id",
         F.col("amount").alias("amount_text"),

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import (audit, authorization, designs, guards, issuance, lifecycle, maintenance, quality,
                                 replay, reports, spend)
+from cardlake.session import new_work_dir
 from cardlake.sources import requests
+from cardlake.streaming import card_streams
 from cardlake.sources.tables import Tables
 
 
@@ -315,3 +317,43 @@ def restrict_delete_blocked(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return maintenance.restrict_delete_blocked(t["customers"], t["cards"], t["card_types"], t["design_templates"],
                                                t["card_designs"], t["card_accounts"], t["card_transactions"])
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def stream_daily_spend(spark: SparkSession, base: str) -> DataFrame:
+    return card_streams.run_daily_spend(spark, base, new_work_dir(spark, "stream_daily_spend"))
+
+
+def stream_transaction_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    summary = card_streams.run_transaction_summary(spark, base, new_work_dir(spark, "stream_transaction_summary"),
+                                                   t["cards"], t["card_types"])
+    return summary.select("card_id", "statement_month", "transaction_type", "merchant_category_code",
+                          "billing_currency", "transaction_count", "total_amount")
+
+
+def stream_transaction_guard(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return card_streams.run_transaction_guard(spark, base, new_work_dir(spark, "stream_transaction_guard"),
+                                              t["cards"], t["card_limits"])
+
+
+def stream_audit_log(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    work = new_work_dir(spark, "stream_audit_log")
+    feed = f"{work}/feed"
+    card_streams.write_card_feed(t["cards"], lifecycle.update_card_status(t["card_requests"], t["cards"]), feed)
+    log = card_streams.run_audit_log(spark, feed, spark.read.parquet(feed).schema, work)
+    return log.drop("log_id")
+
+
+def stream_authorize(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return card_streams.run_authorize(spark, base, new_work_dir(spark, "stream_authorize"), t["cards"],
+                                      t["card_accounts"], t["card_limits"], t["card_transactions"])
+
+
+def stream_card_status(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return card_streams.run_card_status(spark, base, new_work_dir(spark, "stream_card_status"), t["cards"])
