@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.plans import batch
 from cardlake.operators import (audit, authorization, designs, guards, issuance, lifecycle, maintenance, quality,
                                 replay, reports, spend)
 from cardlake.session import new_work_dir
-from cardlake.sources import requests
+from cardlake.sources import ingest, requests
 from cardlake.streaming import card_streams
 from cardlake.sources.tables import Tables
 
@@ -357,3 +358,13 @@ def stream_authorize(spark: SparkSession, base: str) -> DataFrame:
 def stream_card_status(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return card_streams.run_card_status(spark, base, new_work_dir(spark, "stream_card_status"), t["cards"])
+
+
+# Ingest ----------------------------------------------------------------------------------
+
+def ingest_card_tables(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.ingest_card_tables(_t(spark, base))
+
+
+def nightly_card_batch(spark: SparkSession, base: str) -> DataFrame:
+    return batch.nightly_card_batch(spark, base)
