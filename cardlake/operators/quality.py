@@ -76,13 +76,14 @@ def record_id(table: str) -> Column:
     return F.col(schemas.key_column(table)).cast("string")
 
 
-def row_violations(df: DataFrame, table: str, kinds: Iterable[str] = ROW_RULE_KINDS) -> DataFrame:
+def row_violations(df: DataFrame, table: str, kinds: Iterable[str] = ROW_RULE_KINDS,
+                   dedupe: bool = True) -> DataFrame:
     rules = row_rules(table, kinds)
     if not rules:
         return empty_violations(df)
-    return (df.select(record_id(table).alias("record_id"), F.explode(failed_rules(rules)).alias("rule"))
-            .select(F.lit(table).alias("table_name"), "record_id", "rule")
-            .distinct())
+    out = (df.select(record_id(table).alias("record_id"), F.explode(failed_rules(rules)).alias("rule"))
+           .select(F.lit(table).alias("table_name"), "record_id", "rule"))
+    return out.distinct() if dedupe else out
 
 
 def empty_violations(df: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def _normalized_key(df: DataFrame, cols: tuple[str, ...]) -> list[Column]:
     return [F.lower(F.rtrim(F.col(c))) if types[c] == "string" else F.col(c) for c in cols]
 
 
-def unique_violations(df: DataFrame, table: str) -> DataFrame:
+def unique_violations(df: DataFrame, table: str, dedupe: bool = True) -> DataFrame:
     """Rows whose first column, or another declared unique key, occurs more than once.
 
     Counting per key is a partial aggregation, so a key shared by a large share of
@@ -155,7 +156,8 @@ def unique_violations(df: DataFrame, table: str) -> DataFrame:
         dups = keyed.groupBy(*names).count().filter(F.col("count") > 1).select(*names)
         frames.append(keyed.join(dups, names, "left_semi")
                       .select(F.lit(table).alias("table_name"), "record_id", F.lit(f"unique:{suffix}").alias("rule")))
-    return union_all(frames).distinct()
+    out = union_all(frames)
+    return out.distinct() if dedupe else out
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -206,8 +208,8 @@ def data_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for t in schemas.EXTRACT_TABLES:
-        frames.append(row_violations(tables[t], t, ROW_RULE_KINDS))
-        frames.append(unique_violations(tables[t], t))
+        frames.append(row_violations(tables[t], t, ROW_RULE_KINDS, dedupe=False))
+        frames.append(unique_violations(tables[t], t, dedupe=False))
         frames += foreign_key_violations(tables, t)
     frames.append(one_current_design_violations(tables["card_designs"]))
     return union_all(frames).distinct()

@@ -33,8 +33,9 @@ def annotate(df: DataFrame, table: str) -> DataFrame:
 
 def table_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     """The (record, rule) pairs the data-quality report gives for one table."""
-    frames = [quality.row_violations(tables[table], table, quality.ROW_RULE_KINDS),
-              quality.unique_violations(tables[table], table), *quality.foreign_key_violations(tables, table)]
+    frames = [quality.row_violations(tables[table], table, quality.ROW_RULE_KINDS, dedupe=False),
+              quality.unique_violations(tables[table], table, dedupe=False),
+              *quality.foreign_key_violations(tables, table)]
     if table == "card_designs":
         frames.append(quality.one_current_design_violations(tables[table]))
     return quality.union_all(frames).distinct()
