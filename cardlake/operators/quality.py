@@ -91,10 +91,12 @@ def empty_violations(df: DataFrame) -> DataFrame:
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Union by name, paired as a balanced tree so each step analyzes a small plan."""
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]
 
 
 def _for_tables(tables: Mapping[str, DataFrame], kinds: Iterable[str], names: Iterable[str]) -> DataFrame:

@@ -106,8 +106,60 @@ def _gt(a, b) -> bool:
     return a is not None and b is not None and a > b
 
 
-def decide_authorization(s: CardState, e: dict) -> dict:
-    """Decide one authorization request against the card state, updating it when accepted."""
+class Validity:
+    """Entering-state offsets for which a replayed slice keeps every decision.
+
+    A slice replayed from a guessed entering state makes the same decisions from the
+    true state when the offsets (true minus guess) of available balance, pending amount
+    and the first day's spend per type lie within these inclusive integer bounds: each
+    state-dependent comparison met on the way adds one bound.
+    """
+
+    __slots__ = ("first_day", "a_lo", "a_hi", "p_lo", "p_hi", "s_lo", "s_hi")
+
+    def __init__(self, first_day):
+        self.first_day = first_day
+        self.a_lo = self.p_lo = None
+        self.a_hi = self.p_hi = None
+        self.s_lo: dict = {}
+        self.s_hi: dict = {}
+
+    @staticmethod
+    def _max(a, b):
+        return b if a is None else max(a, b)
+
+    @staticmethod
+    def _min(a, b):
+        return b if a is None else min(a, b)
+
+    def holds(self, da: int, dp: int, ds: dict) -> bool:
+        if (self.a_lo is not None and da < self.a_lo) or (self.a_hi is not None and da > self.a_hi):
+            return False
+        if (self.p_lo is not None and dp < self.p_lo) or (self.p_hi is not None and dp > self.p_hi):
+            return False
+        for t in set(self.s_lo) | set(self.s_hi) | set(ds):
+            v = ds.get(t, 0)
+            if (t in self.s_lo and v < self.s_lo[t]) or (t in self.s_hi and v > self.s_hi[t]):
+                return False
+        return True
+
+    def to_json(self) -> dict:
+        return {"first_day": self.first_day, "a_lo": self.a_lo, "a_hi": self.a_hi, "p_lo": self.p_lo,
+                "p_hi": self.p_hi, "s_lo": self.s_lo, "s_hi": self.s_hi}
+
+    @classmethod
+    def from_json(cls, d: dict) -> "Validity":
+        v = cls(d["first_day"])
+        v.a_lo, v.a_hi, v.p_lo, v.p_hi = d["a_lo"], d["a_hi"], d["p_lo"], d["p_hi"]
+        v.s_lo, v.s_hi = dict(d["s_lo"]), dict(d["s_hi"])
+        return v
+
+
+def decide_authorization(s: CardState, e: dict, track: Validity | None = None) -> dict:
+    """Decide one authorization request against the card state, updating it when accepted.
+
+    With `track`, every comparison that depends on the entering state narrows its bounds.
+    """
     out = {"outcome": "REJECTED", "error_code": None, "source": None, "decline_reason": None}
     if not e["amount_valid"]:
         out.update(error_code=51000, source="amount")
@@ -125,14 +177,24 @@ def decide_authorization(s: CardState, e: dict) -> dict:
             reason = "CARD_NOT_ACTIVE"
         elif spend:
             spent = (e["seed"] or 0) + s.spent.get((e["day"], ttype), 0)
+            daily = e["daily_limit"]
             if _gt(amount, e["single_limit"]):
                 reason = "EXCEEDS_SINGLE_TRANSACTION_LIMIT"
-            elif amount is not None and _gt(spent + amount, e["daily_limit"]):
+            elif amount is not None and _gt(spent + amount, daily):
                 reason = "EXCEEDS_DAILY_LIMIT"
-            elif e["is_online"] and _gt(amount, e["online_limit"]):
-                reason = "EXCEEDS_ONLINE_LIMIT"
-            elif _gt(amount, s.available):
-                reason = "INSUFFICIENT_FUNDS"
+                if track is not None and e["day"] == track.first_day:
+                    track.s_lo[ttype] = Validity._max(track.s_lo.get(ttype), daily - spent - amount + 1)
+            else:
+                if track is not None and amount is not None and daily is not None and e["day"] == track.first_day:
+                    track.s_hi[ttype] = Validity._min(track.s_hi.get(ttype), daily - spent - amount)
+                if e["is_online"] and _gt(amount, e["online_limit"]):
+                    reason = "EXCEEDS_ONLINE_LIMIT"
+                elif _gt(amount, s.available):
+                    reason = "INSUFFICIENT_FUNDS"
+                    if track is not None:
+                        track.a_hi = Validity._min(track.a_hi, amount - s.available - 1)
+                elif track is not None and amount is not None:
+                    track.a_lo = Validity._max(track.a_lo, amount - s.available)
         if reason:
             effective = "DECLINED"
     if e["static_rule"]:
@@ -157,11 +219,19 @@ def decide_authorization(s: CardState, e: dict) -> dict:
             out["source"] = "range:credit_limit"
             return out
         if _gt(available, s.credit_limit):
+            if track is not None:
+                track.a_lo = Validity._max(track.a_lo, s.credit_limit - available + 1)
             out["source"] = "available_within_limit"
             return out
+        if track is not None and s.credit_limit is not None:
+            track.a_hi = Validity._min(track.a_hi, s.credit_limit - available)
         if pending is not None and pending < 0:
+            if track is not None:
+                track.p_hi = Validity._min(track.p_hi, -pending - 1)
             out["source"] = "range:pending_amount"
             return out
+        if track is not None and pending is not None:
+            track.p_lo = Validity._max(track.p_lo, -pending)
         s.available, s.pending, s.balance = available, pending, balance
         key = (e["day"], ttype)
         s.spent[key] = s.spent.get(key, 0) + amount
@@ -236,6 +306,211 @@ def replay_partition(batches):
         yield pa.RecordBatch.from_pydict(out, schema=OUTPUT_SCHEMA)
 
 
+# Chunked replay of authorization requests -------------------------------------------------
+#
+# A card with a large share of the requests would keep one task busy. Here events are
+# range-partitioned on (card, time), so such a card's requests are split over several
+# partitions, each replayed in parallel. The first card slice of a partition may continue
+# a slice of the previous partition; it is replayed from the card's starting state as a
+# guess while its Validity bounds are recorded. A chain over the per-partition summaries
+# (one or two per partition, so bounded by the partition count) then computes every
+# continued slice's true entering state: inside the bounds the slice's decisions stand
+# and its balances shift by the offset; outside, that slice alone is replayed again
+# from its now exact entering state.
+
+CHUNK_OUTPUT_DDL = OUTPUT_DDL + ", _pid int"
+CHUNK_SCHEMA = pa.schema(list(OUTPUT_SCHEMA) + [pa.field("_pid", pa.int32())])
+SUMMARY_KIND = -1
+
+
+def _exit_state(s: CardState, day) -> dict:
+    spent = {t: v for (d, t), v in s.spent.items() if d == day}
+    return {"a": s.available, "p": s.pending, "b": s.balance, "day": day, "spent": spent}
+
+
+def chunked_partition(overrides: dict):
+    """mapInArrow function: replay a partition's slices, emitting decided rows and slice summaries.
+
+    `overrides` maps (partition, card) to an exact entering state for slices replayed again.
+    """
+    names = [f.name for f in CHUNK_SCHEMA]
+
+    def run(batches):
+        import json as _json
+        out = {k: [] for k in names}
+        state, current, pid, first_card, slice_idx = None, object(), None, None, -1
+        track, guess, last_day, first_info = None, None, None, None
+
+        def summary(kind_label, card, info):
+            row = {k: None for k in names}
+            row.update(kind=SUMMARY_KIND, card_id=card, request_id=slice_idx, source=_json.dumps(info),
+                       outcome=kind_label, _pid=pid)
+            for k in names:
+                out[k].append(row[k])
+
+        def close(final: bool):
+            """Summaries: the partition's first slice (it may continue the previous partition) and its last."""
+            if state is None or not (slice_idx == 0 or final):
+                return
+            info = {"exit": _exit_state(state, last_day), "account": bool(state.card_found and state.account_found)}
+            if slice_idx == 0:
+                info.update(guess=guess, validity=track.to_json() if track else None, overridden=track is None)
+                summary("FIRST", current, info)
+            if final:
+                summary("LAST", current, info)
+
+        for batch in batches:
+            cols = batch.to_pydict()
+            keys = list(cols)
+            for i in range(batch.num_rows):
+                e = {k: cols[k][i] for k in keys}
+                if pid is None:
+                    pid = e["_pid"]
+                if e["card_id"] != current:
+                    close(False)
+                    current, slice_idx = e["card_id"], slice_idx + 1
+                    state = CardState(e)
+                    ov = overrides.get((pid, current))
+                    track = None
+                    if ov is not None:
+                        state.available, state.pending, state.balance = ov["a"], ov["p"], ov["b"]
+                        state.spent = {(ov["day"], t): v for t, v in ov["spent"].items()}
+                    elif slice_idx == 0:
+                        track = Validity(e["day"])
+                    guess = {"a": state.available, "p": state.pending, "b": state.balance}
+                last_day = e["day"]
+                d = decide_authorization(state, e, track if slice_idx == 0 else None)
+                has_account = state.card_found and state.account_found
+                row = {"kind": e["kind"], "request_id": e["request_id"], "card_id": e["card_id"], **d,
+                       "account_id": state.account_id if has_account else None,
+                       "available": state.available if has_account else None,
+                       "pending": state.pending if has_account else None,
+                       "balance": state.balance if has_account else None,
+                       "previous_status": state.status if state.card_found else None,
+                       "new_status": state.status if state.card_found else None,
+                       "activated_before": state.activated, "activated_after": state.activated,
+                       "cancelled_before": state.cancelled, "cancelled_after": state.cancelled,
+                       "reason_before": state.reason, "reason_after": state.reason,
+                       "updated_before": state.updated, "updated_after": state.updated, "_pid": pid}
+                for k in names:
+                    out[k].append(row[k])
+            if len(out["kind"]) >= 4096:
+                yield pa.RecordBatch.from_pydict(out, schema=CHUNK_SCHEMA)
+                out = {k: [] for k in names}
+        close(True)
+        if out["kind"]:
+            yield pa.RecordBatch.from_pydict(out, schema=CHUNK_SCHEMA)
+
+    return run
+
+
+def _offset(enter: dict, guess: dict) -> tuple[int, int, int]:
+    return enter["a"] - guess["a"], enter["p"] - guess["p"], enter["b"] - guess["b"]
+
+
+def chain_slices(summaries: list[dict], exact_exits: dict):
+    """Walk partitions in order; returns (offsets of valid continued slices, slices to replay again with their
+    entering state, slices still waiting for an earlier replay)."""
+    by_pid: dict = {}
+    for r in summaries:
+        by_pid.setdefault(r["_pid"], {})[r["outcome"]] = r
+    offsets, replays, waiting = {}, {}, set()
+    exits = dict(exact_exits)
+    prev_pid = None
+    for pid in sorted(by_pid):
+        first, last = by_pid[pid]["FIRST"], by_pid[pid]["LAST"]
+        prev = by_pid[prev_pid]["LAST"] if prev_pid is not None else None
+        card = first["card_id"]
+        fi = first["info"]
+        key = (pid, card)
+        continued = prev is not None and prev["card_id"] == card and fi["account"]
+        if key in exits:
+            pass
+        elif not continued or fi["overridden"]:
+            exits[key] = fi["exit"]
+        else:
+            enter = exits.get((prev_pid, card))
+            if enter is None:
+                waiting.add(key)
+            else:
+                da, dp, db = _offset(enter, fi["guess"])
+                ds = enter["spent"] if enter["day"] == fi["validity"]["first_day"] else {}
+                if Validity.from_json(fi["validity"]).holds(da, dp, ds):
+                    offsets[key] = (da, dp, db)
+                    ex = dict(fi["exit"])
+                    ex.update(a=ex["a"] + da, p=ex["p"] + dp, b=ex["b"] + db)
+                    if ex["day"] == fi["validity"]["first_day"]:
+                        ex["spent"] = {t: ex["spent"].get(t, 0) + ds.get(t, 0) for t in set(ex["spent"]) | set(ds)}
+                    exits[key] = ex
+                else:
+                    replays[key] = enter
+        if last["card_id"] != card:
+            exits[(pid, last["card_id"])] = last["info"]["exit"]
+        prev_pid = pid
+    return offsets, replays, waiting, exits
+
+
+def chunked_replay(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Authorization replay that splits cards with many requests over partitions (see above)."""
+    import json
+    from cardlake.session import work_root
+
+    spark = events.sparkSession
+    work_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["card_id", "order_micros", "kind", "request_id"]
+    ranged = (events.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    first = ranged.mapInArrow(chunked_partition({}), CHUNK_OUTPUT_DDL).checkpoint()
+
+    def summaries_of(df):
+        rows = df.filter(F.col("kind") == SUMMARY_KIND).select("_pid", "card_id", "outcome", "source").collect()
+        return [{"_pid": r["_pid"], "card_id": r["card_id"], "outcome": r["outcome"],
+                 "info": json.loads(r["source"])} for r in rows]
+
+    summaries = summaries_of(first)
+    chunked_replay.last_run = {"partitions": n, "rounds": 0, "replayed": 0, "shifted": 0}
+    replayed_parts = []
+    exact: dict = {}
+    offsets: dict = {}
+    replaced: set = set()
+    while True:
+        offs, replays, waiting, exits = chain_slices(summaries, exact)
+        offsets.update(offs)
+        if not replays:
+            break
+        keys = spark.createDataFrame([(p, c) for p, c in replays], "_pid int, card_id string")
+        again = (ranged.join(F.broadcast(keys), ["_pid", "card_id"], "left_semi")
+                 .mapInArrow(chunked_partition(replays), CHUNK_OUTPUT_DDL).checkpoint())
+        for r in summaries_of(again):
+            if r["outcome"] == "LAST":
+                exact[(r["_pid"], r["card_id"])] = r["info"]["exit"]
+        replaced |= set(replays)
+        chunked_replay.last_run["rounds"] += 1
+        chunked_replay.last_run["replayed"] += len(replays)
+        replayed_parts.append(again.filter(F.col("kind") != SUMMARY_KIND))
+        for k in replays:
+            offsets.pop(k, None)
+        exact.update({k: v for k, v in exits.items() if k not in replays})
+    chunked_replay.last_run["shifted"] = len(offsets)
+    rows = first.filter(F.col("kind") != SUMMARY_KIND)
+    if replaced:
+        gone = spark.createDataFrame(sorted(replaced), "_pid int, card_id string")
+        rows = rows.join(F.broadcast(gone), ["_pid", "card_id"], "left_anti")
+    if offsets:
+        shift = spark.createDataFrame([(p, c, a, q, b) for (p, c), (a, q, b) in offsets.items()],
+                                      "_pid int, card_id string, _da bigint, _dp bigint, _db bigint")
+        rows = (rows.join(F.broadcast(shift), ["_pid", "card_id"], "left")
+                .withColumn("available", F.col("available") + F.coalesce("_da", F.lit(0)))
+                .withColumn("pending", F.col("pending") + F.coalesce("_dp", F.lit(0)))
+                .withColumn("balance", F.col("balance") + F.coalesce("_db", F.lit(0))))
+    cols = [f.split()[0] for f in OUTPUT_DDL.split(", ")]
+    out = rows.select(*cols)
+    for part in replayed_parts:
+        out = out.unionByName(part.select(*cols))
+    return out
+
+
 # Preparing events -------------------------------------------------------------------------
 
 def first_arrivals(requests: DataFrame, key: str = "request_id", arrival: str = "received_at") -> DataFrame:

@@ -24,12 +24,11 @@ def table_path(base: str, name: str) -> str:
 
 def typed(df: DataFrame, table: str) -> DataFrame:
     """Project a raw DataFrame onto the declared columns and types of `table`."""
-    present = set(df.columns)
+    present = dict(df.dtypes)
     cols = []
     for name, dtype in schemas.column_types(table):
         if name in present:
-            cols.append(F.col(name).try_cast(dtype).alias(name) if dict(df.dtypes)[name] != dtype
-                        else F.col(name))
+            cols.append(F.col(name).try_cast(dtype).alias(name) if present[name] != dtype else F.col(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)

@@ -10,7 +10,11 @@ def _txns(spark):
     return frame(spark, "card_transactions", [])
 
 
-def test_authorization_sequence(spark):
+import pytest
+
+
+@pytest.mark.parametrize("partitions", [None, 3, 5, 12])
+def test_authorization_sequence(spark, partitions):
     cards = frame(spark, "cards", [dict(card_id="card-a")])
     accounts = frame(spark, "card_accounts", [dict(account_id="acct-a", card_id="card-a")])
     limits = frame(spark, "card_limits", [dict(limit_id="lim-a", card_id="card-a")])
@@ -33,8 +37,8 @@ def test_authorization_sequence(spark):
         dict(request_id=i + 1, requested_at=at(day, i), card_id="card-a", amount=amt, transaction_type=tt,
              status=st, is_online=online)
         for i, (day, amt, tt, st, online, *_rest) in enumerate(steps)])
-    got = {r["request_id"]: r for r in
-           authorization.authorize_transactions(reqs, cards, accounts, limits, _txns(spark)).collect()}
+    got = {r["request_id"]: r for r in authorization.authorize_transactions(
+        reqs, cards, accounts, limits, _txns(spark), partitions=partitions).collect()}
     for i, (_d, _a, _t, _s, _o, outcome, why, avail, pend, bal) in enumerate(steps):
         r = got[i + 1]
         assert r["outcome"] == outcome, (i + 1, r)
@@ -119,3 +123,29 @@ def test_status_sequence(spark):
     assert snap["status"] == "CANCELLED" and snap["cancellation_reason"] is None
     assert snap["activated_at"] == got[2]["requested_at"]
     assert snap["cancelled_at"] == got[8]["requested_at"]
+
+
+def test_chunked_replay_equals_single_pass_on_a_hot_card(spark):
+    """One card with most of the requests, split over many partitions, funds running out mid-way."""
+    from cardlake.operators import replay as rp
+    cards = frame(spark, "cards", [dict(card_id=f"card-{i}") for i in range(4)])
+    accounts = frame(spark, "card_accounts", [dict(account_id=f"acct-{i}", card_id=f"card-{i}",
+                                                   credit_limit=money(3000), available_balance=money(3000))
+                                              for i in range(4)])
+    limits = frame(spark, "card_limits", [dict(limit_id=f"lim-{i}", card_id=f"card-{i}") for i in range(4)])
+    rows, rid = [], 0
+    for k in range(60):
+        rid += 1
+        card = "card-1" if k % 5 else f"card-{k % 4}"
+        amount = ["120", "400.50", "-35", "999", "15"][k % 5]
+        kind = dict(transaction_type="REFUND") if amount.startswith("-") else {}
+        rows.append(dict(request_id=rid, requested_at=at(k // 20, k), card_id=card, amount=amount, **kind))
+    reqs = frame(spark, "auth_requests", rows)
+    txns = _txns(spark)
+    single = {tuple(r) for r in authorization.decisions(authorization.decide(
+        reqs, cards, accounts, limits, txns, card_requests=frame(spark, "card_requests", []))).collect()}
+    for n in (2, 7, 23):
+        chunked = {tuple(r) for r in authorization.decisions(authorization.decide(
+            reqs, cards, accounts, limits, txns, partitions=n)).collect()}
+        assert chunked == single, n
+        assert rp.chunked_replay.last_run["partitions"] == n
