@@ -511,6 +511,166 @@ def chunked_replay(events: DataFrame, partitions: int | None = None) -> DataFram
     return out
 
 
+# Chunked replay of status changes ---------------------------------------------------------
+#
+# Status decisions depend only on the current status, which takes few values: the eight
+# declared statuses or the card's stored one. The first slice of each partition is therefore
+# also replayed from every candidate entering status at once, recording the exit status and
+# the stamps it sets. The chain over partitions then knows every continued slice's exact
+# entering state without replaying anything, and one more parallel pass replays only the
+# continued slices whose entering state differs from the card's stored row.
+
+STATUS_CANDIDATES = ("PENDING_ACTIVATION", "ACTIVE", "BLOCKED_TEMPORARY", "BLOCKED_FRAUD", "EXPIRED", "CANCELLED",
+                     "LOST", "STOLEN")
+
+
+def _lifecycle(s: CardState) -> dict:
+    return {"status": s.status, "activated": s.activated, "cancelled": s.cancelled, "reason": s.reason,
+            "updated": s.updated}
+
+
+def status_chunked_partition(overrides: dict):
+    names = [f.name for f in CHUNK_SCHEMA]
+
+    def run(batches):
+        import json as _json
+        out = {k: [] for k in names}
+        state, current, pid, slice_idx = None, object(), None, -1
+        guess, probes, effects = None, None, None
+
+        def summary(label, info):
+            row = {k: None for k in names}
+            row.update(kind=SUMMARY_KIND, card_id=current, request_id=slice_idx, source=_json.dumps(info),
+                       outcome=label, _pid=pid)
+            for k in names:
+                out[k].append(row[k])
+
+        def close(final: bool):
+            if state is None or not (slice_idx == 0 or final):
+                return
+            info = {"exit": _lifecycle(state), "known": bool(state.card_found)}
+            if slice_idx == 0:
+                table = {c: {"exit": p.status, **effects[c]} for c, p in probes.items()} if probes else None
+                info.update(guess=guess, table=table, overridden=probes is None)
+                summary("FIRST", info)
+            if final:
+                summary("LAST", info)
+
+        for batch in batches:
+            cols = batch.to_pydict()
+            keys = list(cols)
+            for i in range(batch.num_rows):
+                e = {k: cols[k][i] for k in keys}
+                if pid is None:
+                    pid = e["_pid"]
+                if e["card_id"] != current:
+                    close(False)
+                    current, slice_idx = e["card_id"], slice_idx + 1
+                    state = CardState(e)
+                    ov = overrides.get((pid, current))
+                    probes = None
+                    if ov is not None:
+                        state.status, state.activated, state.cancelled = ov["status"], ov["activated"], ov["cancelled"]
+                        state.reason, state.updated = ov["reason"], ov["updated"]
+                    elif slice_idx == 0 and state.card_found:
+                        probes, effects = {}, {}
+                        for cand in set(STATUS_CANDIDATES) | {state.status}:
+                            p = CardState(e)
+                            p.status, p.activated, p.cancelled, p.reason, p.updated = cand, None, None, None, None
+                            probes[cand] = p
+                            effects[cand] = {"first_active": None, "cancel": None, "applied": None}
+                    guess = _lifecycle(state)
+                if probes is not None:
+                    for cand, p in probes.items():
+                        if decide_status(p, e)["outcome"] == "APPLIED":
+                            fx = effects[cand]
+                            if p.status == "ACTIVE" and fx["first_active"] is None:
+                                fx["first_active"] = p.updated
+                            if p.status in CANCELLING:
+                                fx["cancel"] = [p.cancelled, p.reason]
+                            fx["applied"] = p.updated
+                before = _lifecycle(state)
+                d = decide_status(state, e)
+                known = state.card_found
+                row = {"kind": e["kind"], "request_id": e["request_id"], "card_id": e["card_id"], **d,
+                       "account_id": None, "available": None, "pending": None, "balance": None,
+                       "previous_status": before["status"] if known else None,
+                       "new_status": state.status if known else None,
+                       "activated_before": before["activated"], "activated_after": state.activated,
+                       "cancelled_before": before["cancelled"], "cancelled_after": state.cancelled,
+                       "reason_before": before["reason"], "reason_after": state.reason,
+                       "updated_before": before["updated"], "updated_after": state.updated, "_pid": pid}
+                for k in names:
+                    out[k].append(row[k])
+            if len(out["kind"]) >= 4096:
+                yield pa.RecordBatch.from_pydict(out, schema=CHUNK_SCHEMA)
+                out = {k: [] for k in names}
+        close(True)
+        if out["kind"]:
+            yield pa.RecordBatch.from_pydict(out, schema=CHUNK_SCHEMA)
+
+    return run
+
+
+def chain_status_slices(summaries: list[dict]) -> dict:
+    """Exact entering state of every continued slice that differs from its guess."""
+    by_pid: dict = {}
+    for r in summaries:
+        by_pid.setdefault(r["_pid"], {})[r["outcome"]] = r
+    exits, replays, prev_pid = {}, {}, None
+    for pid in sorted(by_pid):
+        first, last = by_pid[pid]["FIRST"], by_pid[pid]["LAST"]
+        fi, card = first["info"], first["card_id"]
+        prev = by_pid[prev_pid]["LAST"] if prev_pid is not None else None
+        if prev is not None and prev["card_id"] == card and fi["known"] and fi["table"] is not None:
+            enter = exits[(prev_pid, card)]
+            fx = fi["table"][enter["status"]]
+            cancel = fx["cancel"]
+            exits[(pid, card)] = {
+                "status": fx["exit"],
+                "activated": enter["activated"] if enter["activated"] is not None else fx["first_active"],
+                "cancelled": cancel[0] if cancel else enter["cancelled"],
+                "reason": cancel[1] if cancel else enter["reason"],
+                "updated": fx["applied"] if fx["applied"] is not None else enter["updated"]}
+            if enter != fi["guess"]:
+                replays[(pid, card)] = enter
+        else:
+            exits[(pid, card)] = fi["exit"]
+        if last["card_id"] != card:
+            exits[(pid, last["card_id"])] = last["info"]["exit"]
+        prev_pid = pid
+    return replays
+
+
+def chunked_status_replay(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Status replay that splits cards with many requests over partitions (see above)."""
+    import json
+    from cardlake.session import work_root
+
+    spark = events.sparkSession
+    work_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["card_id", "order_micros", "kind", "request_id"]
+    ranged = (events.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    first = ranged.mapInArrow(status_chunked_partition({}), CHUNK_OUTPUT_DDL).checkpoint()
+    rows = first.filter(F.col("kind") == SUMMARY_KIND).select("_pid", "card_id", "outcome", "source").collect()
+    summaries = [{"_pid": r["_pid"], "card_id": r["card_id"], "outcome": r["outcome"],
+                  "info": json.loads(r["source"])} for r in rows]
+    replays = chain_status_slices(summaries)
+    chunked_status_replay.last_run = {"partitions": n, "replayed": len(replays)}
+    cols = [f.split()[0] for f in OUTPUT_DDL.split(", ")]
+    decided = first.filter(F.col("kind") != SUMMARY_KIND)
+    if not replays:
+        return decided.select(*cols)
+    keys = spark.createDataFrame([(p, c) for p, c in replays], "_pid int, card_id string")
+    again = (ranged.join(F.broadcast(keys), ["_pid", "card_id"], "left_semi")
+             .mapInArrow(status_chunked_partition(replays), CHUNK_OUTPUT_DDL)
+             .filter(F.col("kind") != SUMMARY_KIND))
+    return (decided.join(F.broadcast(keys), ["_pid", "card_id"], "left_anti").select(*cols)
+            .unionByName(again.select(*cols)))
+
+
 # Preparing events -------------------------------------------------------------------------
 
 def first_arrivals(requests: DataFrame, key: str = "request_id", arrival: str = "received_at") -> DataFrame:

@@ -93,7 +93,8 @@ def test_daily_allowance_is_seeded_from_history(spark):
     assert got[3]["outcome"] == "AUTHORIZED"
 
 
-def test_status_sequence(spark):
+@pytest.mark.parametrize("partitions", [None, 2, 3, 8])
+def test_status_sequence(spark, partitions):
     cards = frame(spark, "cards", [dict(card_id="card-s", status="PENDING_ACTIVATION", activated_at=None)])
     steps = [
         dict(kind="STATUS", new_status="CANCELLED"),
@@ -107,7 +108,7 @@ def test_status_sequence(spark):
     ]
     reqs = frame(spark, "card_requests", [dict(request_id=i + 1, requested_at=at(0, i), card_id="card-s", **s)
                                           for i, s in enumerate(steps)])
-    rows = lifecycle.update_card_status(reqs, cards)
+    rows = lifecycle.update_card_status(reqs, cards, partitions=partitions)
     got = {r["request_id"]: r for r in rows.collect()}
     assert [got[i]["outcome"] for i in range(1, 9)] == [
         "REJECTED", "APPLIED", "NO_OP", "APPLIED", "REJECTED", "APPLIED", "APPLIED", "APPLIED"]
