@@ -87,8 +87,12 @@ def decide_issuance(requests: DataFrame, customers: DataFrame, card_types: DataF
     j = (j.join(tmpl, "template_id", "left")
          .withColumn("last_four_digits", last_four("masked_pan"))
          .withColumn("expires_at", expiry_instant("expiry_year", "expiry_month")))
-    card_rules = [(n, cond) for n, cond in row_rules("cards", ["required", "width", "enum", "range"])
-                  if n.split(":", 1)[1] in REQUEST_CARD_COLUMNS]
+    # rules on the requested values first, then those on the columns derived from them, so a
+    # month outside 1..12 reports the range rule rather than the expiry it prevents
+    derived = {"last_four_digits", "expires_at"}
+    rules = row_rules("cards", ["required", "width", "enum", "range"])
+    card_rules = ([(n, cond) for n, cond in rules if n.split(":", 1)[1] in REQUEST_CARD_COLUMNS - derived]
+                  + [(n, cond) for n, cond in rules if n.split(":", 1)[1] in derived])
     other_rules = [
         ("range:credit_limit", ~(F.col("credit_limit") >= 0)),
         ("fk:template_id", F.col("template_id").isNotNull() & F.col("_template").isNull()),

@@ -3,7 +3,7 @@
 All names, keys and amounts here are made up for the tests.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from cardlake.sources import schemas
@@ -39,6 +39,26 @@ DEFAULTS = {
     "auth_requests": dict(received_at=None, amount=None, transaction_type=None, status=None, merchant_name=None,
                           merchant_id=None, merchant_category_code=None, authorization_code=None, is_online=False,
                           is_international=False, is_contactless=False, installments=1),
+    "customers": dict(first_name="Ana", last_name="Teste", full_name="Ana Teste", email="ana@test.example",
+                      phone=None, date_of_birth=date(1990, 1, 1), taxpayer_id="000", nationality="BR", gender="F",
+                      income_range="3K_5K", credit_score=700, kyc_status="APPROVED", status="ACTIVE",
+                      onboarded_at=at(-500), last_login_at=None, created_at=at(-500), updated_at=at(-500)),
+    "card_types": dict(type_name="CREDIT_STANDARD", product_class="CREDIT", network="VISA", tier="STANDARD",
+                       annual_fee=money(0), minimum_income=None, minimum_credit_score=None, description=None,
+                       benefits=None, is_active=True, created_at=at(-900), updated_at=at(-900)),
+    "design_templates": dict(template_name="tpl", display_name="Tpl", version=1, description=None,
+                             compatible_product_classes='["CREDIT","DEBIT","PREPAID"]',
+                             compatible_networks='["VISA"]', primary_color="#000000", secondary_color=None,
+                             base_image_url="https://cdn.test.example/b.png", thumbnail_url=None,
+                             is_dark_theme=False, category="CLASSIC", tags=None, is_active=True, is_default=False,
+                             download_count=5, created_by=None, created_at=at(-900), updated_at=at(-900)),
+    "card_designs": dict(custom_name_text=None, custom_color=None, monogram=None, font_preference=None,
+                         is_current=True, approved_at=at(-300), approval_status="APPROVED", rejection_reason=None,
+                         assigned_at=at(-300), replaced_at=None, render_url=None, render_version=1,
+                         rendered_at=None, created_at=at(-300)),
+    "issue_requests": dict(card_type_id=2, card_holder_name="ANA TESTE", masked_pan="4532 **** **** 9876",
+                           expiry_month=6, expiry_year=2031, card_format=None, template_id=None, credit_limit=None,
+                           initial_balance=None, issued_by=None),
     "card_requests": dict(received_at=None, new_status=None, block_type=None, reason=None, initiated_by=None,
                           operator_id=None, channel=None, template_id=None, custom_name_text=None,
                           custom_color=None, monogram=None, requested_by=None),
@@ -46,7 +66,9 @@ DEFAULTS = {
 
 
 def frame(spark, table: str, rows: list[dict]):
-    schema = schemas.struct_type(table)
+    from pyspark.sql import types as T
+    # every column nullable, so that tests can build rows that break the declared rules
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in schemas.struct_type(table).fields])
     base = DEFAULTS.get(table, {})
     full = []
     for r in rows:
