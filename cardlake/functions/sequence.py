@@ -10,7 +10,7 @@ gaps, however large the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.session import work_root
@@ -34,3 +34,55 @@ def dense_sequence(df: DataFrame, order_cols: list[str], name: str, start: int =
     return (tagged.join(F.broadcast(table), "_pid")
             .withColumn(name, F.col("_mid") + F.col("_shift") + F.lit(1))
             .drop("_pid", "_mid", "_shift"))
+
+
+def neighbors(df: DataFrame, key: str, order_cols: list[str], next_cols: dict[str, str],
+              prev_cols: dict[str, str]) -> DataFrame:
+    """Values of the next and previous row of the same key, in order, without a window per key.
+
+    `next_cols` maps a source column to the output column holding the next row's value (like
+    `lead`), `prev_cols` likewise for the previous row (like `lag`). Rows are range-partitioned on
+    (key, order), so a key with many rows spans several partitions; the window runs per
+    (partition, key), whose groups are bounded by the partition size, and the rows at partition
+    boundaries get their neighbor from a table with two rows per partition.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    order = [key, *order_cols]
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    w = Window.partitionBy("_pid", key).orderBy(*order_cols)
+    local = ranged
+    for src, dst in next_cols.items():
+        local = local.withColumn(dst, F.lead(src).over(w))
+    for src, dst in prev_cols.items():
+        local = local.withColumn(dst, F.lag(src).over(w))
+    carried = sorted(set(next_cols) | set(prev_cols))
+    edge = F.struct(*order, *carried)
+    ends = (ranged.groupBy("_pid").agg(F.min_by(edge, F.struct(*order)).alias("first"),
+                                       F.max_by(edge, F.struct(*order)).alias("last"))
+            .collect())
+    ends = sorted(ends, key=lambda r: r["_pid"])
+    fixes: dict = {}
+    for before, after in zip(ends, ends[1:]):
+        last, first = before["last"], after["first"]
+        if last[key] == first[key]:
+            fixes.setdefault((before["_pid"], tuple(last[c] for c in order)), {})["next"] = \
+                [first[c] for c in carried]
+            fixes.setdefault((after["_pid"], tuple(first[c] for c in order)), {})["prev"] = \
+                [last[c] for c in carried]
+    if not fixes:
+        return local.drop("_pid")
+    types = dict(ranged.dtypes)
+    ddl = ", ".join(["_pid int", *[f"{c} {types[c]}" for c in order], "_has_next boolean", "_has_prev boolean",
+                     *[f"_nx_{c} {types[c]}" for c in carried], *[f"_pv_{c} {types[c]}" for c in carried]])
+    none = [None] * len(carried)
+    rows = [(pid, *vals, "next" in f, "prev" in f, *f.get("next", none), *f.get("prev", none))
+            for (pid, vals), f in fixes.items()]
+    fx = F.broadcast(spark.createDataFrame(rows, ddl))
+    j = local.join(fx, ["_pid", *order], "left")
+    for src, dst in next_cols.items():
+        j = j.withColumn(dst, F.when(F.col("_has_next"), F.col(f"_nx_{src}")).otherwise(F.col(dst)))
+    for src, dst in prev_cols.items():
+        j = j.withColumn(dst, F.when(F.col("_has_prev"), F.col(f"_pv_{src}")).otherwise(F.col(dst)))
+    return j.drop("_pid", "_has_next", "_has_prev", *[f"_nx_{c}" for c in carried], *[f"_pv_{c}" for c in carried])
