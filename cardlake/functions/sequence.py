@@ -86,3 +86,40 @@ def neighbors(df: DataFrame, key: str, order_cols: list[str], next_cols: dict[st
     for src, dst in prev_cols.items():
         j = j.withColumn(dst, F.when(F.col("_has_prev"), F.col(f"_pv_{src}")).otherwise(F.col(dst)))
     return j.drop("_pid", "_has_next", "_has_prev", *[f"_nx_{c}" for c in carried], *[f"_pv_{c}" for c in carried])
+
+
+def forward_fill(df: DataFrame, key: str, order_cols: list[str], value: str, filled: str) -> DataFrame:
+    """`filled` = the latest non-null `value` of the same key up to and including each row, in order.
+
+    Like `last(value, ignorenulls=True)` over a running window per key, but range-partitioned on
+    (key, order) so a key with many rows spans several partitions. Each partition fills locally; the
+    value a key carries into a partition comes from a chain over one row per partition.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    order = [key, *order_cols]
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    w = (Window.partitionBy("_pid", key).orderBy(*order_cols)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn(filled, F.last(value, ignorenulls=True).over(w))
+    ends = (ranged.groupBy("_pid")
+            .agg(F.min_by(key, F.struct(*order)).alias("first_key"), F.max_by(key, F.struct(*order)).alias("last_key"),
+                 F.max_by(F.struct(key, value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("tail"))
+            .collect())
+    carry, incoming = {}, []
+    for r in sorted(ends, key=lambda r: r["_pid"]):
+        if r["first_key"] in carry:
+            incoming.append((r["_pid"], r["first_key"], carry[r["first_key"]]))
+        tail = r["tail"]
+        carried = carry.get(r["last_key"]) if r["last_key"] == r["first_key"] else None
+        if tail is not None and tail[key] == r["last_key"] and tail[value] is not None:
+            carried = tail[value]
+        carry = {r["last_key"]: carried} if carried is not None else {}
+    if not incoming:
+        return local.drop("_pid")
+    types = dict(ranged.dtypes)
+    fx = F.broadcast(spark.createDataFrame(incoming, f"_pid int, {key} {types[key]}, _carry {types[value]}"))
+    return (local.join(fx, ["_pid", key], "left")
+            .withColumn(filled, F.coalesce(F.col(filled), F.col("_carry")))
+            .drop("_pid", "_carry"))

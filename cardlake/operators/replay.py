@@ -51,7 +51,7 @@ EVENT_SCHEMA = (
     "account_found boolean, account_id string, available bigint, pending bigint, balance bigint, "
     "credit_limit bigint, single_limit bigint, daily_limit bigint, online_limit bigint, guard_single bigint, "
     "amount bigint, amount_valid boolean, transaction_type string, status string, is_online boolean, seed bigint, "
-    "static_rule string, pre_code int, pre_source string, target string, reason string"
+    "static_rule string, pre_code int, pre_source string, target string, reason string, status_now string"
 )
 EVENT_COLUMNS = [f.split()[0] for f in EVENT_SCHEMA.split(", ")]
 
@@ -172,8 +172,11 @@ def decide_authorization(s: CardState, e: dict, track: Validity | None = None) -
         return out
     amount, ttype, effective, reason = e["amount"], e["transaction_type"], e["status"], None
     spend = ttype in _SPEND
+    # the card's status when the request is decided: set per event when status changes are
+    # replayed alongside, else the card's own
+    status = e.get("status_now") or s.status
     if effective == "AUTHORIZED":
-        if s.status != "ACTIVE":
+        if status != "ACTIVE":
             reason = "CARD_NOT_ACTIVE"
         elif spend:
             spent = (e["seed"] or 0) + s.spent.get((e["day"], ttype), 0)
@@ -203,7 +206,7 @@ def decide_authorization(s: CardState, e: dict, track: Validity | None = None) -
     if amount is not None and amount <= 0 and ttype not in _CREDIT:
         out.update(error_code=51000, source="guard_positive_amount")
         return out
-    if effective != "DECLINED" and spend and s.status != "ACTIVE":
+    if effective != "DECLINED" and spend and status != "ACTIVE":
         out.update(error_code=51001, source="guard_active_card")
         return out
     if effective != "DECLINED" and spend and _gt(amount, e["guard_single"]):
@@ -386,8 +389,8 @@ def chunked_partition(overrides: dict):
                        "available": state.available if has_account else None,
                        "pending": state.pending if has_account else None,
                        "balance": state.balance if has_account else None,
-                       "previous_status": state.status if state.card_found else None,
-                       "new_status": state.status if state.card_found else None,
+                       "previous_status": (e.get("status_now") or state.status) if state.card_found else None,
+                       "new_status": (e.get("status_now") or state.status) if state.card_found else None,
                        "activated_before": state.activated, "activated_after": state.activated,
                        "cancelled_before": state.cancelled, "cancelled_after": state.cancelled,
                        "reason_before": state.reason, "reason_after": state.reason,

@@ -150,3 +150,27 @@ def test_chunked_replay_equals_single_pass_on_a_hot_card(spark):
             reqs, cards, accounts, limits, txns, partitions=n)).collect()}
         assert chunked == single, n
         assert rp.chunked_replay.last_run["partitions"] == n
+
+
+def test_timeline_block_changes_later_purchases(spark):
+    """A block between two purchases declines the second; unblocking lets the third through."""
+    cards = frame(spark, "cards", [dict(card_id="card-t")])
+    accounts = frame(spark, "card_accounts", [dict(account_id="acct-t", card_id="card-t")])
+    limits = frame(spark, "card_limits", [dict(limit_id="lim-t", card_id="card-t")])
+    auth = frame(spark, "auth_requests", [
+        dict(request_id=1, requested_at=at(0, 1), card_id="card-t", amount="10"),
+        dict(request_id=2, requested_at=at(0, 3), card_id="card-t", amount="10"),
+        dict(request_id=3, requested_at=at(0, 5), card_id="card-t", amount="10", status="POSTED"),
+        dict(request_id=4, requested_at=at(0, 7), card_id="card-t", amount="10")])
+    status = frame(spark, "card_requests", [
+        dict(request_id=1, requested_at=at(0, 2), card_id="card-t", kind="BLOCK"),
+        dict(request_id=2, requested_at=at(0, 6), card_id="card-t", kind="STATUS", new_status="ACTIVE")])
+    for n in (None, 2, 5):
+        verdicts, rows = authorization.card_request_timeline(auth, status, cards, accounts, limits, _txns(spark),
+                                                             partitions=n)
+        got = {r["request_id"]: r for r in verdicts.collect()}
+        assert got[1]["outcome"] == "AUTHORIZED"
+        assert (got[2]["outcome"], got[2]["decline_reason"]) == ("DECLINED", "CARD_NOT_ACTIVE")
+        assert (got[3]["outcome"], got[3]["error_code"]) == ("REJECTED", 51001)
+        assert got[4]["outcome"] == "AUTHORIZED" and got[4]["available_balance"] == money(9980)
+        assert sorted(r["outcome"] for r in rows.collect()) == ["APPLIED", "APPLIED"]
