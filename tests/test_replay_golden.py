@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from builders import at, frame, money
 from cardlake.operators import authorization, lifecycle
 
@@ -10,9 +12,6 @@ def _txns(spark):
     return frame(spark, "card_transactions", [])
 
 
-import pytest
-
-
 @pytest.mark.parametrize("partitions", [None, 3, 5, 12])
 def test_authorization_sequence(spark, partitions):
     cards = frame(spark, "cards", [dict(card_id="card-a")])
