@@ -379,3 +379,53 @@ def column_types(table: str) -> list[tuple[str, str]]:
     if table in ENTITY_COLUMNS:
         return [(c.name, c.dtype) for c in ENTITY_COLUMNS[table]]
     return list(REQUEST_COLUMNS[table])
+
+
+# Declared column defaults: a literal (as text, cast to the column type), NOW for the
+# operation's time, ACTOR for the acting user. Columns without one default to null.
+NOW, ACTOR = "<now>", "<actor>"
+COLUMN_DEFAULTS: dict[str, dict[str, str]] = {
+    "customers": {"nationality": "BR", "kyc_status": "PENDING", "status": "ACTIVE", "onboarded_at": NOW,
+                  "created_at": NOW, "updated_at": NOW},
+    "card_types": {"tier": "STANDARD", "annual_fee": "0.00", "is_active": "true", "created_at": NOW,
+                   "updated_at": NOW},
+    "cards": {"card_format": "PHYSICAL", "is_contactless": "true", "is_online_enabled": "true",
+              "is_international": "false", "status": "PENDING_ACTIVATION", "issued_at": NOW, "created_at": NOW,
+              "updated_at": NOW},
+    "card_accounts": {"currency": "BRL", "balance": "0.00", "credit_limit": "0.00", "available_balance": "0.00",
+                      "pending_amount": "0.00", "statement_balance": "0.00", "minimum_payment": "0.00",
+                      "updated_at": NOW},
+    "card_limits": {"daily_purchase_limit": "5000.00", "monthly_purchase_limit": "30000.00",
+                    "daily_withdrawal_limit": "1500.00", "monthly_withdrawal_limit": "5000.00",
+                    "online_transaction_limit": "3000.00", "contactless_limit": "300.00",
+                    "international_daily_limit": "2000.00", "single_transaction_limit": "5000.00",
+                    "set_by": "SYSTEM", "is_temporary": "false", "created_at": NOW, "updated_at": NOW},
+    "card_status_history": {"changed_at": NOW},
+    "card_transactions": {"billing_currency": "BRL", "status": "AUTHORIZED", "is_online": "false",
+                          "is_international": "false", "is_contactless": "false", "installments": "1",
+                          "authorized_at": NOW, "created_at": NOW},
+    "design_templates": {"version": "1", "compatible_product_classes": '["CREDIT","DEBIT","PREPAID"]',
+                         "compatible_networks": '["VISA","MASTERCARD","ELO","AMEX"]', "is_dark_theme": "false",
+                         "is_active": "true", "is_default": "false", "download_count": "0", "created_at": NOW,
+                         "updated_at": NOW},
+    "design_assets": {"dpi": "300", "color_profile": "sRGB", "z_order": "0", "is_print_ready": "false",
+                      "created_at": NOW, "updated_at": NOW},
+    "card_designs": {"is_current": "true", "approval_status": "PENDING", "assigned_at": NOW, "render_version": "1",
+                     "created_at": NOW},
+    "audit_log": {"changed_by": ACTOR, "changed_at": NOW},
+}
+
+# Tables whose first column is an increasing identity rather than a generated UUID.
+IDENTITY_KEYS = {"card_types", "card_status_history", "audit_log"}
+
+# The product catalog the platform starts with: id, type name, class, network, tier, annual fee.
+CARD_TYPE_SEED = [
+    (1, "DEBIT_STANDARD", "DEBIT", "MASTERCARD", "STANDARD", "0.00"),
+    (2, "CREDIT_STANDARD", "CREDIT", "VISA", "STANDARD", "149.90"),
+    (3, "CREDIT_GOLD", "CREDIT", "MASTERCARD", "GOLD", "299.90"),
+    (4, "CREDIT_PLATINUM", "CREDIT", "VISA", "PLATINUM", "599.90"),
+    (5, "CREDIT_BLACK", "CREDIT", "MASTERCARD", "BLACK", "0.00"),
+    (6, "PREPAID_GIFT", "PREPAID", "ELO", "STANDARD", "0.00"),
+    (7, "PREPAID_TRAVEL", "PREPAID", "VISA", "STANDARD", "19.90"),
+    (8, "PREPAID_CORPORATE", "PREPAID", "MASTERCARD", "STANDARD", "0.00"),
+]
