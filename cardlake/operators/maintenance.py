@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.columns import json_image
 from cardlake.operators.replay import first_arrivals
 
 
@@ -14,7 +15,7 @@ def dedupe_transactions(txns: DataFrame) -> DataFrame:
     One aggregation: a row's full image is hashed, and the copies are identical when the
     group holds a single distinct image. Distinct images are counted exactly.
     """
-    image = F.to_json(F.struct(*[F.col(c) for c in txns.columns]))
+    image = json_image(txns.columns)
     return (txns.select("transaction_id", image.alias("_img"))
             .groupBy("transaction_id")
             .agg(F.count(F.lit(1)).alias("copies"), (F.count_distinct("_img") == 1).alias("identical")))
