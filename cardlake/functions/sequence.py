@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.session import work_root
+from cardlake.session import fix_partitions, work_root
 
 
 def dense_sequence(df: DataFrame, order_cols: list[str], name: str, start: int = 0) -> DataFrame:
@@ -21,8 +21,8 @@ def dense_sequence(df: DataFrame, order_cols: list[str], name: str, start: int =
     work_root(spark)
     tagged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = fix_partitions(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
     offsets, running = [], start
     for r in sorted(counts, key=lambda r: r["_pid"]):
@@ -50,7 +50,8 @@ def neighbors(df: DataFrame, key: str, order_cols: list[str], next_cols: dict[st
     work_root(spark)
     order = [key, *order_cols]
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+              .withColumn("_pid", F.spark_partition_id()))
+    ranged = fix_partitions(ranged)
     w = Window.partitionBy("_pid", key).orderBy(*order_cols)
     local = ranged
     for src, dst in next_cols.items():
@@ -99,7 +100,8 @@ def forward_fill(df: DataFrame, key: str, order_cols: list[str], value: str, fil
     work_root(spark)
     order = [key, *order_cols]
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+              .withColumn("_pid", F.spark_partition_id()))
+    ranged = fix_partitions(ranged)
     w = (Window.partitionBy("_pid", key).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn(filled, F.last(value, ignorenulls=True).over(w))

@@ -28,6 +28,7 @@ from cardlake.functions.columns import CREDIT_TYPES, SPEND_TYPES, utc_date
 from cardlake.functions.money import amount_valid, from_cents, parse_amount, to_cents
 from cardlake.operators.quality import row_rules
 from cardlake.operators.spend import daily_spend
+from cardlake.session import fix_partitions, reuse
 
 # Legal card status moves.
 LEGAL_MOVES = {
@@ -463,8 +464,9 @@ def chunked_replay(events: DataFrame, partitions: int | None = None) -> DataFram
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["card_id", "order_micros", "kind", "request_id"]
     ranged = (events.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    first = ranged.mapInArrow(chunked_partition({}), CHUNK_OUTPUT_DDL).checkpoint()
+              .withColumn("_pid", F.spark_partition_id()))
+    ranged = fix_partitions(ranged)
+    first = reuse(ranged.mapInArrow(chunked_partition({}), CHUNK_OUTPUT_DDL))
 
     def summaries_of(df):
         rows = df.filter(F.col("kind") == SUMMARY_KIND).select("_pid", "card_id", "outcome", "source").collect()
@@ -484,7 +486,8 @@ def chunked_replay(events: DataFrame, partitions: int | None = None) -> DataFram
             break
         keys = spark.createDataFrame([(p, c) for p, c in replays], "_pid int, card_id string")
         again = (ranged.join(F.broadcast(keys), ["_pid", "card_id"], "left_semi")
-                 .mapInArrow(chunked_partition(replays), CHUNK_OUTPUT_DDL).checkpoint())
+                 .mapInArrow(chunked_partition(replays), CHUNK_OUTPUT_DDL))
+        again = reuse(again)
         for r in summaries_of(again):
             if r["outcome"] == "LAST":
                 exact[(r["_pid"], r["card_id"])] = r["info"]["exit"]
@@ -655,8 +658,9 @@ def chunked_status_replay(events: DataFrame, partitions: int | None = None) -> D
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["card_id", "order_micros", "kind", "request_id"]
     ranged = (events.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    first = ranged.mapInArrow(status_chunked_partition({}), CHUNK_OUTPUT_DDL).checkpoint()
+              .withColumn("_pid", F.spark_partition_id()))
+    ranged = fix_partitions(ranged)
+    first = reuse(ranged.mapInArrow(status_chunked_partition({}), CHUNK_OUTPUT_DDL))
     rows = first.filter(F.col("kind") == SUMMARY_KIND).select("_pid", "card_id", "outcome", "source").collect()
     summaries = [{"_pid": r["_pid"], "card_id": r["card_id"], "outcome": r["outcome"],
                   "info": json.loads(r["source"])} for r in rows]

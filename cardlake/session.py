@@ -65,3 +65,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def fix_partitions(df):
+    """Materialize `df` in the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint alone would run the plan twice (once for the job, once to write the
+    files); caching it first lets the write reuse the computed partitions. The returned
+    DataFrame reads the checkpoint, so its partition contents and order never change, even
+    when executors are lost and tasks rerun.
+    """
+    from pyspark import StorageLevel
+
+    work_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = df.checkpoint(eager=True)
+    df.unpersist()
+    return fixed
+
+
+def reuse(df):
+    """Cache a result computed deterministically from fixed partitions, so several later jobs share it.
+
+    On a lost executor the cached blocks are recomputed from the same fixed input.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
