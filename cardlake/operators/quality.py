@@ -226,3 +226,11 @@ def derived_column_drift(customers: DataFrame, cards: DataFrame) -> DataFrame:
         frames.append(df.select(F.lit(table).alias("table_name"), record_id(table).alias("record_id"),
                                 F.explode(arr).alias("column_name")))
     return union_all(frames).distinct()
+
+
+def violations_by_rule(report: DataFrame) -> DataFrame:
+    """Number of violating records per table and rule, with the rule's kind (text before the colon)."""
+    return (report.groupBy("table_name", "rule")
+            .agg(F.count(F.lit(1)).alias("violations"))
+            .withColumn("kind", F.split("rule", ":").getItem(0))
+            .select("table_name", "kind", "rule", "violations"))

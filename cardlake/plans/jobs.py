@@ -124,6 +124,10 @@ def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.data_quality_report(_t(spark, base))
 
 
+def violations_by_rule(spark: SparkSession, base: str) -> DataFrame:
+    return quality.violations_by_rule(quality.data_quality_report(_t(spark, base)))
+
+
 def derived_column_drift(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return quality.derived_column_drift(t["customers"], t["cards"])
