@@ -185,8 +185,8 @@ def design_catalog_report(templates: DataFrame, assets: DataFrame, designs: Data
     """Active templates with asset readiness and current usage.
 
     With `fanout` the asset counts are multiplied by max(1, design rows of the
-    template), as the original report does by joining assets and designs before
-    counting; `fanout=False` gives the true counts. Both sides are aggregated per
+    template), the catalog's published definition, which joins assets and designs
+    before counting; `fanout=False` gives the true counts. Both sides are aggregated per
     template first, so no assets-times-designs rows are ever built.
     """
     per_asset = assets.groupBy("template_id").agg(
