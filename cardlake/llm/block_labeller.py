@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.html_blocks import Block, blocks_of
+from cardlake.llm.sampling import hash_sample
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 64, 24
 INPUT = PATH_SIZE + WORD_SIZE + 4
@@ -179,9 +180,9 @@ def training_page(words: list[str], draw: random.Random) -> str:
 
 
 def fit_labeller(pages: DataFrame, sample_pages: int = 200, training_pages: int = 1200) -> dict[str, np.ndarray]:
-    """Train on `training_pages` laid-out pages with the words of at most `sample_pages` given ones."""
+    """Train on `training_pages` laid-out pages with the words of about `sample_pages` given ones."""
     draw = random.Random(11)
-    rows = pages.filter("html is not null").select("html").orderBy(F.xxhash64("html")).limit(sample_pages).collect()
+    rows = hash_sample(pages.filter("html is not null").select("html"), sample_pages, "html").collect()
     words = sorted({w for r in rows for b in blocks_of(r.html) for w in b.text.lower().replace(MARK, "").replace("<", "").replace("&", "").split()[:200]}) or ["word"]
     made = []
     for _ in range(training_pages):

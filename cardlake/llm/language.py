@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.llm.sampling import hash_sample_per_group
+
 PROFILE_SIZE = 400
 LONGEST_GRAM = 3
 UNKNOWN = "und"
@@ -52,7 +54,7 @@ def ranked_grams(texts: list[str], size: int = PROFILE_SIZE) -> tuple[np.ndarray
     ends = np.cumsum([len(t) + 1 for t in texts])
     codes = np.where(_letters()[codes], codes, 0).astype(np.uint64)
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(ends, prepend=0))[:len(codes)]
-    keys = [owner[at] << np.uint64(GRAM_BITS) | key for at, key in _gram_keys(codes)]
+    keys = [owner[at + (codes[at] == 0)] << np.uint64(GRAM_BITS) | key for at, key in _gram_keys(codes)]
     found = np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
     first = np.flatnonzero(np.diff(found, prepend=found[:1] + np.uint64(1))) if len(found) else np.zeros(0, np.int64)
     most, gram_mask = np.uint64((1 << COUNT_BITS) - 1), np.uint64((1 << GRAM_BITS) - 1)
@@ -83,14 +85,12 @@ def language_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "
                       docs_per_language: int = 1000) -> pd.DataFrame:
     """(lang, gram, rank): each language's most frequent n-grams.
 
-    They are counted over at most `docs_per_language` documents per language, picked by a hash of their
-    id; null languages and null texts teach nothing.
+    They are counted over about `docs_per_language` documents per language; null languages and null texts
+    teach nothing.
     """
-    pick = Window.partitionBy("lang").orderBy("pick", "text")
-    chosen = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-                          F.xxhash64(F.col(id_col)).alias("pick"))
-              .filter("lang is not null and text is not null")
-              .withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= docs_per_language))
+    known = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+             .filter("lang is not null and text is not null"))
+    chosen = hash_sample_per_group(known, docs_per_language, "lang", "id")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -17,8 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.sampling import hash_sample
+
 HASH_BITS = 20
 GRAM_BYTES = 5
+NO_SIGN = -2.0  # the highest log-odds of a text without any feature
 
 
 def _buckets(text: str | None) -> np.ndarray:
@@ -57,13 +60,14 @@ def _matrix(found: list[np.ndarray], column: np.ndarray, width: int) -> np.ndarr
     return out
 
 
-def train(positive: list[str], unlabelled: list[str], prior: float, width: int = 256, steps: int = 1000,
+def train(positive: list[str], unlabelled: list[str], prior: float, width: int = 512, least_odds: float = 5, steps: int = 1000,
           rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
     """Fit the classifier. `prior` is the share of toxic texts among the unlabelled ones.
 
-    The `width` buckets used are those with the largest share among toxic texts against their share among
-    clean ones, which is what the unlabelled texts show beyond their toxic part; a bucket must occur in
-    three toxic texts. Without toxic examples every text scores just above 0.
+    The features are up to `width` buckets that toxic texts have at least `least_odds` times as often as
+    clean ones. The share among clean texts is what the unlabelled ones show beyond their toxic part; that
+    among toxic texts is lowered by two standard errors, so chance finds in a small sample don't count.
+    Without toxic examples every text scores just above 0.
     """
     column = np.full(1 << HASH_BITS, width, np.int32)
     if not positive or not unlabelled:
@@ -71,12 +75,14 @@ def train(positive: list[str], unlabelled: list[str], prior: float, width: int =
     toxic, other = [[np.unique(_buckets(t)) for t in x] for x in (positive, unlabelled)]
     share = [np.bincount(np.concatenate(x), minlength=1 << HASH_BITS) / len(x) for x in (toxic, other)]
     clean = np.maximum(0, share[1] - prior * share[0])
-    odds = np.where(share[0] * len(toxic) >= 3, share[0] / (clean + 3 / len(other)), 0)
-    column[np.argsort(-odds, kind="stable")[:width]] = np.arange(width)
+    odds = (share[0] - 2 * np.sqrt(share[0] / len(toxic))) / (clean + 3 / len(other))
+    chosen = np.argsort(-odds, kind="stable")[:width]
+    chosen = chosen[odds[chosen] >= least_odds]
+    column[chosen] = np.arange(len(chosen))
     p, u = _matrix(toxic, column, width), _matrix(other, column, width)
     rng = np.random.default_rng(seed)
     theta, first, second = np.zeros((3, width + 1), np.float32)
-    theta[-1] = -1.0
+    theta[-1] = NO_SIGN
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
     def loss(rows: np.ndarray, sign: int) -> tuple[float, np.ndarray]:
@@ -94,16 +100,16 @@ def train(positive: list[str], unlabelled: list[str], prior: float, width: int =
         pull = pull + decay * np.append(theta[:-1], 0)
         first, second = 0.9 * first + 0.1 * pull, 0.999 * second + 0.001 * pull**2
         theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        theta[-1] = min(theta[-1], NO_SIGN)
     return ToxicityModel(column, theta[:-1].copy(), float(theta[-1]))
 
 
-def _sample(rows: DataFrame, most: int, most_chars: int) -> list[str]:
-    """Texts of at most `most` rows, picked by a hash of the id; texts over `most_chars` aren't taken for training."""
-    return [r.text for r in rows.filter(F.length("text") <= most_chars).orderBy(F.xxhash64("doc_id"), "text")
-            .select("text").limit(most).collect()]
+def _sample(rows: DataFrame, about: int, most_chars: int) -> list[str]:
+    """About `about` texts; those over `most_chars` aren't taken for training."""
+    return [r.text for r in hash_sample(rows.filter(F.length("text") <= most_chars), about, "doc_id").select("text").collect()]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 2000, most_unlabelled: int = 6000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, positive_docs: int = 2000, unlabelled_docs: int = 6000,
                  most_chars: int = 20_000) -> ToxicityModel:
     """Train on a bounded sample: texts labelled toxic, and texts taken without regard to their label.
 
@@ -113,8 +119,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 2000,
     prior = marks.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     toxic = marks.filter("toxic = 1").select("doc_id")
     texts = docs.select("doc_id", "text")
-    return train(_sample(texts.join(toxic, "doc_id", "left_semi"), most_positive, most_chars),
-                 _sample(texts, most_unlabelled, most_chars), min(prior, 0.9))
+    return train(_sample(texts.join(toxic, "doc_id", "left_semi"), positive_docs, most_chars),
+                 _sample(texts, unlabelled_docs, most_chars), min(prior, 0.9))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
