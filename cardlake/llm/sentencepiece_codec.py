@@ -180,7 +180,7 @@ def _merge_long(start: np.ndarray, word: int, edges: np.ndarray, width: int, ran
     return base + left, base + np.array([end[a] for a in left]), np.full(len(left), word)
 
 
-def encode_texts(texts: list[str | None], vocab: Vocabulary, most_chars: int = 1_000_000) -> Iterator[np.ndarray]:
+def encode_texts(texts: list[str | None], vocab: Vocabulary, most_chars: int = 400_000) -> Iterator[np.ndarray]:
     """The piece ids of each text. Every distinct word is encoded once, in slices of about `most_chars` signs."""
     words: dict[str, int] = {}
     rows = [np.array([words.setdefault(w, len(words)) for w in WORD.findall(vocab.processor.normalize(t))], np.int32)
@@ -237,6 +237,12 @@ def tokenize_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
     with open(model_file, "rb") as file:
         model = file.read()
-    return (docs.select("doc_id", "text", encode(F.col("text"), model).alias("piece_ids"))
-            .select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                    (decode(F.col("piece_ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip")))
+
+    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
+    def code(texts: pd.Series) -> pd.DataFrame:
+        vocab = vocabulary(model)
+        ids = list(encode_texts(texts.tolist(), vocab))
+        return pd.DataFrame({"piece_ids": ids, "round_trip": [decode_ids(i, vocab) == (t or "") for i, t in zip(ids, texts)]})
+
+    return (docs.select("doc_id", code.asNondeterministic()("text").alias("coded"))
+            .select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.round_trip"))
