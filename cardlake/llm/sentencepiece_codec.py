@@ -12,6 +12,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -194,6 +195,7 @@ def encode_texts(texts: list[str | None], vocab: Vocabulary, most_chars: int = 4
             part, size = [], 0
     if part:
         _append(ids, counts, encode_words(part, vocab))
+    words.clear()
     ids, counts = np.concatenate(ids), np.concatenate(counts)
     begin = np.cumsum(counts) - counts
     for row in rows:
@@ -238,11 +240,15 @@ def tokenize_documents(docs: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
-    def code(texts: pd.Series) -> pd.DataFrame:
+    def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocab = vocabulary(model)
-        ids = list(encode_texts(texts.tolist(), vocab))
-        return pd.DataFrame({"piece_ids": ids, "round_trip": [decode_ids(i, vocab) == (t or "") for i, t in zip(ids, texts)]})
-
-    return (docs.select("doc_id", code.asNondeterministic()("text").alias("coded"))
-            .select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.round_trip"))
+        for frame in frames:
+            encoded = encode_texts(frame["text"].tolist(), vocab)
+            for low in range(0, len(frame), 1000):  # a batch's ids are larger than its texts: hand them on in parts
+                part = frame.iloc[low:low + 1000]
+                ids = list(islice(encoded, len(part)))
+                same = [decode_ids(i, vocab) == (t or "") for i, t in zip(ids, part["text"])]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "piece_ids": ids, "n_pieces": [len(i) for i in ids], "round_trip": same})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(code, f"doc_id {kind}, piece_ids array<int>, n_pieces int, round_trip boolean")
