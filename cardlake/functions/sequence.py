@@ -10,6 +10,8 @@ gaps, however large the input.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,9 @@ def neighbors(df: DataFrame, key: str, order_cols: list[str], next_cols: dict[st
     for src, dst in prev_cols.items():
         local = local.withColumn(dst, F.lag(src).over(w))
     carried = sorted(set(next_cols) | set(prev_cols))
-    edge = F.struct(*order, *carried)
+    types = dict(ranged.dtypes)
+    # Instants pass the driver as whole microseconds: its own time zone has hours that occur twice.
+    edge = F.struct(*[_as_number(c, types[c]) for c in dict.fromkeys([*order, *carried])])
     ends = (ranged.groupBy("_pid").agg(F.min_by(edge, F.struct(*order)).alias("first"),
                                        F.max_by(edge, F.struct(*order)).alias("last"))
             .collect())
@@ -74,13 +78,17 @@ def neighbors(df: DataFrame, key: str, order_cols: list[str], next_cols: dict[st
                 [last[c] for c in carried]
     if not fixes:
         return local.drop("_pid")
-    types = dict(ranged.dtypes)
-    ddl = ", ".join(["_pid int", *[f"{c} {types[c]}" for c in order], "_has_next boolean", "_has_prev boolean",
-                     *[f"_nx_{c} {types[c]}" for c in carried], *[f"_pv_{c} {types[c]}" for c in carried]])
+    sent = {c: "bigint" if types[c] == "timestamp" else types[c] for c in [*order, *carried]}
+    ddl = ", ".join(["_pid int", *[f"{c} {sent[c]}" for c in order], "_has_next boolean", "_has_prev boolean",
+                     *[f"_nx_{c} {sent[c]}" for c in carried], *[f"_pv_{c} {sent[c]}" for c in carried]])
     none = [None] * len(carried)
     rows = [(pid, *vals, "next" in f, "prev" in f, *f.get("next", none), *f.get("prev", none))
             for (pid, vals), f in fixes.items()]
-    fx = F.broadcast(spark.createDataFrame(rows, ddl))
+    fx = spark.createDataFrame(rows, ddl)
+    for name in fx.columns:
+        if types.get(re.sub("^_(nx|pv)_", "", name)) == "timestamp":
+            fx = fx.withColumn(name, F.timestamp_micros(name))
+    fx = F.broadcast(fx)
     j = local.join(fx, ["_pid", *order], "left")
     for src, dst in next_cols.items():
         j = j.withColumn(dst, F.when(F.col("_has_next"), F.col(f"_nx_{src}")).otherwise(F.col(dst)))
@@ -89,6 +97,10 @@ def neighbors(df: DataFrame, key: str, order_cols: list[str], next_cols: dict[st
     return j.drop("_pid", "_has_next", "_has_prev", *[f"_nx_{c}" for c in carried], *[f"_pv_{c}" for c in carried])
 
 
+def _as_number(column: str, dtype: str):
+    return F.unix_micros(column).alias(column) if dtype == "timestamp" else F.col(column)
+
+
 def forward_fill(df: DataFrame, key: str, order_cols: list[str], value: str, filled: str) -> DataFrame:
     """`filled` = the latest non-null `value` of the same key up to and including each row, in order.
 

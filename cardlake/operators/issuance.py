@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import expiry_instant, first_failure, last_four, stable_uuid
-from cardlake.functions.joins import bounded_broadcast
 from cardlake.operators.quality import row_rules
 
 DEFAULT_ACTOR = "SYSTEM"
@@ -44,7 +43,7 @@ def apply_request_defaults(requests: DataFrame, actor: str = DEFAULT_ACTOR) -> D
 def _eligibility(requests: DataFrame, customers: DataFrame, card_types: DataFrame) -> DataFrame:
     cust = customers.select("customer_id", F.lit(True).alias("_customer"), "kyc_status",
                             F.col("status").alias("customer_status"))
-    types = bounded_broadcast(card_types.select("card_type_id", F.lit(True).alias("_product"),
+    types = (card_types.select("card_type_id", F.lit(True).alias("_product"),
                                                 F.col("is_active").alias("product_active"), "product_class"))
     j = requests.join(cust, "customer_id", "left").join(types, "card_type_id", "left")
     code = first_failure([
@@ -83,7 +82,7 @@ def decide_issuance(requests: DataFrame, customers: DataFrame, card_types: DataF
     base = (requests.drop("card_format", "credit_limit", "initial_balance", "issued_by", "template_id")
             .join(defaults, "request_id"))
     j = _eligibility(base, customers, card_types)
-    tmpl = bounded_broadcast(templates.select("template_id", F.lit(True).alias("_template")).distinct())
+    tmpl = (templates.select("template_id", F.lit(True).alias("_template")).distinct())
     j = (j.join(tmpl, "template_id", "left")
          .withColumn("last_four_digits", last_four("masked_pan"))
          .withColumn("expires_at", expiry_instant("expiry_year", "expiry_month")))

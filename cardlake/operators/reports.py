@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import add_months_utc, truncated_average, utc_timestamp
-from cardlake.functions.joins import bounded_broadcast
 from cardlake.operators.spend import settled_transactions
 
 DEFAULT_AS_OF = datetime.fromisoformat("2026-01-01T00:00:00+00:00")
@@ -45,7 +44,7 @@ def summary_measures() -> list:
 def enrich_card_summary(per_card: DataFrame, cards: DataFrame, card_types: DataFrame) -> DataFrame:
     """Join per-card monthly groups to their card and product; groups lacking either are dropped."""
     card_cols = cards.select("card_id", "customer_id", "masked_pan", "last_four_digits", "card_type_id")
-    products = bounded_broadcast(card_types.select("card_type_id", "product_class", "network"))
+    products = (card_types.select("card_type_id", "product_class", "network"))
     return (per_card.join(card_cols, "card_id", "inner")
             .join(products, "card_type_id", "inner")
             .withColumn("avg_amount", truncated_average("total_amount", "transaction_count"))
@@ -85,11 +84,11 @@ def active_cards_report(cards: DataFrame, card_types: DataFrame, accounts: DataF
     """Active, unexpired cards with product, balances and approved current design at `as_of`."""
     active = (cards.filter((F.col("status") == "ACTIVE") & (F.col("expires_at") > utc_timestamp(as_of)))
               .select(*ACTIVE_CARD_COLUMNS, "card_type_id"))
-    products = bounded_broadcast(card_types.select(
+    products = (card_types.select(
         "card_type_id", F.col("type_name").alias("card_type_name"), "product_class", "network", "tier"))
     acct = accounts.select("card_id", "currency", "credit_limit", "available_balance", "balance",
                            "pending_amount", "due_date")
-    tmpl = bounded_broadcast(templates.select(
+    tmpl = (templates.select(
         "template_id", F.col("display_name").alias("template_name"),
         F.col("thumbnail_url").alias("design_thumbnail_url"),
         F.col("primary_color").alias("design_primary_color")))
@@ -118,7 +117,7 @@ def cards_expiring_by_month(cards: DataFrame, card_types: DataFrame,
                             as_of: datetime | str = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     """Active cards leaving the active-cards report in each of the next `months` months, by product class."""
     end = add_months_utc(as_of, months)
-    products = bounded_broadcast(card_types.select("card_type_id", "product_class"))
+    products = (card_types.select("card_type_id", "product_class"))
     due = cards.filter((F.col("status") == "ACTIVE") & (F.col("expires_at") >= utc_timestamp(as_of))
                        & (F.col("expires_at") < utc_timestamp(end)))
     return (due.select("card_type_id", "expires_at").join(products, "card_type_id", "inner")
@@ -136,7 +135,7 @@ def customer_portfolio_report(customers: DataFrame, cards: DataFrame, card_types
     Cards are joined to their product and accounts and aggregated per customer first;
     the customer table then gets one left join against one row per customer.
     """
-    products = bounded_broadcast(card_types.select("card_type_id", "product_class"))
+    products = (card_types.select("card_type_id", "product_class"))
     rows = (cards.select("card_id", "customer_id", "card_type_id", "status", "last_used_at")
             .join(products, "card_type_id", "left")
             .join(accounts.select("card_id", "credit_limit", "balance", "available_balance"), "card_id", "left"))

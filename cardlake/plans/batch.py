@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import stable_uuid
@@ -57,10 +57,20 @@ def rejected_rows(verdicts: DataFrame) -> DataFrame:
                                 F.coalesce(F.col("error_code").cast("string"), F.lit(""))).alias("message")))
 
 
+def recorded_id() -> Column:
+    """The transaction id under which an authorization request is recorded, the same in every run."""
+    return stable_uuid(F.lit("authorize_transactions"), F.lit("card_transactions"), "request_id")
+
+
+def unrecorded_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Requests without a transaction of their own yet, so that a rerun neither records nor deducts them again."""
+    recorded = transactions.select(F.col("transaction_id").alias("_recorded"))
+    return requests.withColumn("_id", recorded_id()).join(recorded, F.col("_id") == F.col("_recorded"), "left_anti").drop("_id")
+
+
 def new_transaction_rows(verdicts: DataFrame, parsed: DataFrame, columns: list[str]) -> DataFrame:
     rows = authorization.transaction_rows(verdicts, parsed)
-    rows = rows.withColumn("transaction_id", stable_uuid(F.lit("authorize_transactions"),
-                                                         F.lit("card_transactions"), "request_id"))
+    rows = rows.withColumn("transaction_id", recorded_id())
     return typed(rows, "card_transactions").select(*columns)
 
 
@@ -77,6 +87,7 @@ def history_rows(status_rows: DataFrame, issued_history: DataFrame | None, start
 
 def run_timeline(t: Tables, out: Output) -> Tables:
     """Status changes, blocks and authorizations of the logs, replayed per card; writes the new snapshots."""
+    t = t.with_tables(auth_requests=unrecorded_requests(t["auth_requests"], t["card_transactions"]))
     decided = out.write("timeline", "decisions", authorization.decide(
         t["auth_requests"], t["cards"], t["card_accounts"], t["card_limits"], t["card_transactions"],
         t["card_requests"]))

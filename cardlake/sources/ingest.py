@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import quality
 from cardlake.sources import schemas
+from cardlake.sources.tables import Tables
 
 ROW_KINDS = ("required", "width", "enum", "range", "cross", "drift")
 STATS_DDL = "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint, violations bigint"
@@ -28,7 +29,14 @@ def annotate(df: DataFrame, table: str) -> DataFrame:
     """Distinct rows with `_copies` (how many raw rows they stand for) and `_failed` (rule names)."""
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return grouped.withColumn("_failed", quality.failed_rules(quality.row_rules(table, ROW_KINDS)))
+    failed = quality.failed_rules(quality.row_rules(table, ROW_KINDS))
+    if "_unconverted" in cols:
+        failed = F.concat(F.transform("_unconverted", lambda x: F.concat(F.lit("type:"), x.column_name)), failed)
+    return grouped.withColumn("_failed", failed)
+
+
+def _received(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+    return tables.with_failures(table) if isinstance(tables, Tables) else tables[table]
 
 
 def table_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
@@ -42,7 +50,7 @@ def table_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
 
 
 def table_stats(tables: Mapping[str, DataFrame], table: str, annotated: DataFrame | None = None) -> DataFrame:
-    a = annotated if annotated is not None else annotate(tables[table], table)
+    a = annotated if annotated is not None else annotate(_received(tables, table), table)
     zero = F.lit(0).cast("bigint")
     counts = a.select(F.col("_copies").cast("bigint").alias("rows_read"),
                       (F.size("_failed") == 0).cast("bigint").alias("rows_written"),
@@ -70,13 +78,14 @@ def write_ingest(tables: Mapping[str, DataFrame], out: str) -> dict[str, str]:
     stats = []
     for t in schemas.EXTRACT_TABLES:
         staged = os.path.join(out, "staged", t)
-        (annotate(tables[t], t).withColumn("quarantined", F.size("_failed") > 0)
+        (annotate(_received(tables, t), t).withColumn("quarantined", F.size("_failed") > 0)
          .write.mode("errorifexists").partitionBy("quarantined").parquet(staged))
         a = tables[t].sparkSession.read.parquet(staged).withColumn("quarantined", F.col("quarantined").cast("boolean"))
         cols = tables[t].columns
         clean = os.path.join(out, "snapshot", f"{t}.parquet")
         a.filter(~F.col("quarantined")).select(*cols).write.mode("errorifexists").parquet(clean)
-        (a.filter(F.col("quarantined")).select(*cols, F.col("_failed").alias("failed_rules"))
+        (a.filter(F.col("quarantined")).select(*cols, F.col("_failed").alias("failed_rules"),
+                                                    *(["_unconverted"] if "_unconverted" in a.columns else []))
          .write.mode("errorifexists").parquet(os.path.join(out, "quarantine", f"{t}.parquet")))
         snapshots[t] = clean
         stats.append(table_stats(tables, t, a.select(*cols, "_copies", "_failed")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.sources import schemas
@@ -34,6 +34,26 @@ def typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def unconverted(df: DataFrame, table: str) -> Column:
+    """array<struct<column_name, raw_value>> of a row's values that aren't of their column's declared type.
+
+    `typed` leaves such values null; this keeps the text received, so that the row can be repaired.
+    """
+    present, none = dict(df.dtypes), F.lit(None).cast("struct<column_name:string,raw_value:string>")
+    found = [F.when(F.col(name).isNotNull() & F.col(name).try_cast(dtype).isNull(),
+                    F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("raw_value"))).otherwise(none)
+             for name, dtype in schemas.column_types(table) if present.get(name, dtype) != dtype]
+    return F.array_compact(F.array(*found)) if found else F.array().cast("array<struct<column_name:string,raw_value:string>>")
+
+
+def typed_with_failures(df: DataFrame, table: str) -> DataFrame:
+    """The declared columns, and `_unconverted` for the values lost on the way."""
+    kept = df.withColumn("_unconverted", unconverted(df, table))
+    names = [(name, dtype) for name, dtype in schemas.column_types(table)]
+    present = dict(df.dtypes)
+    return kept.select(*[(F.col(n).try_cast(d) if n in present else F.lit(None).cast(d)).alias(n) for n, d in names], "_unconverted")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of a folder under its declared schema."""
     return typed(spark.read.parquet(table_path(base, name)), name)
@@ -46,12 +66,19 @@ class Tables(Mapping):
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._given = frozenset(self._frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.base, name)
         return self._frames[name]
 
+    def with_failures(self, name: str) -> DataFrame:
+        """A table with `_unconverted`; a table given as a DataFrame is typed already and has none."""
+        if name in self._given:
+            return typed_with_failures(self._frames[name], name)
+        return typed_with_failures(self.spark.read.parquet(table_path(self.base, name)), name)
+
     def __iter__(self):
         names = set(schemas.EXTRACT_TABLES) | set(schemas.REQUEST_COLUMNS) | set(self._frames)
         return iter(sorted(names))

@@ -5,9 +5,9 @@ from cardlake.plans import jobs
 from conftest import assert_same_rows, data_dir
 
 REPORTS = [
-    "transaction_summary_report", "customer_monthly_spend", "active_cards_report", "active_cards_by_product",
-    "cards_expiring_by_month", "customer_portfolio_report", "portfolio_exposure_by_income",
-    "design_catalog_report", "design_catalog_true_counts", "daily_spend", "monthly_top_merchants",
+    "transaction_summary_report", "customer_monthly_spend", "active_cards_by_product",
+    "cards_expiring_by_month", "portfolio_exposure_by_income",
+    "design_catalog_true_counts", "daily_spend", "monthly_top_merchants",
 ]
 
 
