@@ -67,6 +67,19 @@ def test_shared_passages_are_found_and_cut_once(docs):
     assert [len(rows[i].split()) for i in range(60, 65)] == [130, 70, 70, 70, 70]
 
 
+def test_equal_passages_are_found_around_common_lines(spark):
+    draw = random.Random(11)
+    line, rows, pairs = words(draw, 25), [], []
+    for k in range(60):
+        passage = words(draw, 17) + line + words(draw, 18)
+        pairs.append((k, 1000 + k))
+        rows += [(i, " ".join(words(draw, 40) + passage + words(draw, 40))) for i in pairs[-1]]
+    rows += [(i, " ".join(words(draw, 50) + line + words(draw, 50))) for i in range(100, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = {(r.other_id, r.doc_id) for r in passages.repeated_passages(docs).collect() if r.start <= 40 and r.end >= 100}
+    assert found >= set(pairs)
+
+
 @pytest.mark.parametrize("least", [1, 2, 7])
 def test_compact_windows_equal_brute_force(least):
     rng = np.random.default_rng(least)
