@@ -80,6 +80,16 @@ def test_equal_passages_are_found_around_common_lines(spark):
     assert found >= set(pairs)
 
 
+def test_a_passage_is_found_behind_a_line_that_stands_twice():
+    rng = np.random.default_rng(5)
+    for far in (20, 40, 80):
+        line, passage = (rng.integers(1, 1 << 60, n).astype(np.uint64) for n in (8, 50))
+        noise = [rng.integers(1, 1 << 60, n).astype(np.uint64) for n in (30, 10, far, 30)]
+        mine = np.concatenate((noise[0], line, passage, noise[3][:9]))
+        other = np.concatenate((noise[1], line, noise[2], line, passage, noise[3][9:]))
+        assert (30, 88, 18 + far, 76 + far, 1.0) in passages.verified(mine, other, 46)
+
+
 @pytest.mark.parametrize("least", [1, 2, 7])
 def test_compact_windows_equal_brute_force(least):
     rng = np.random.default_rng(least)
