@@ -90,6 +90,13 @@ def test_a_passage_is_found_behind_a_line_that_stands_twice():
         assert (30, 88, 18 + far, 76 + far, 1.0) in passages.verified(mine, other, 46)
 
 
+def test_a_short_overlap_keeps_what_a_long_one_covers():
+    place = {"at": [30, 40], "low": [0, 20], "high": [60, 50], "other_at": [30, 45], "other_low": [0, 40], "other_high": [60, 55]}
+    rows = pd.DataFrame({"key": passages.EQUAL, "doc": 2, "other": 1, "pair": 7} | place)
+    found = pd.concat(passages._overlaps(46)(iter([rows])))
+    assert found[["low", "high"]].to_numpy().tolist() == [[0, 61]]
+
+
 @pytest.mark.parametrize("least", [1, 2, 7])
 def test_compact_windows_equal_brute_force(least):
     rng = np.random.default_rng(least)
