@@ -1,25 +1,26 @@
 """Verdicts on page urls: a list of host and path rules, and association rules for all other urls.
 
-The association rules are combinations of url tokens that FP-growth finds to go with blocked urls. A
-combination must be frequent enough and nearly always blocked, and says nothing new if a part of it is
-blocked as surely. Each is filed under one of its tokens, so that a url is compared only with the rules
+The association rules are combinations of up to three url tokens that go with blocked urls. A combination
+must be frequent enough and nearly always blocked, and says nothing new if a part of it is a rule. They
+grow by one token at a time from frequent ones, so that urls may have any number of tokens. Each is filed under one of its tokens, so that a url is compared only with the rules
 that one of its own tokens leads to.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import combinations
 
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: (verdict, host, path)
 LISTED = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-#: Words in a site's name that mark it as unwanted; urls of such sites are examples of blocked ones.
+#: Words that mark a url as unwanted wherever they stand; urls with such words are examples of blocked ones.
 UNWANTED = ("casino", "pills", "bets", "adult", "spam", "ads")
-BLOCKED = "blocked"
+LONGEST_RULE = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,36 +43,61 @@ def listed_rule(host: Column, path: Column, rules: tuple = LISTED) -> Column:
     return out
 
 
-def url_tokens(host: Column, path: Column) -> Column:
-    """At most eight tokens: the words of the last three parts of the host's name, and the path's first part.
+def url_tokens(host: Column, path: Column, unwanted: tuple[str, ...] = UNWANTED) -> Column:
+    """All labels of the host's name, all segments of the path, and the words of both.
 
-    The number is fixed so that no url has more than 256 combinations; a name's words beyond the first
-    five of these stay together as one token.
+    Each tells where it stands, as `net` means something else in a path; unwanted words are also told
+    without their place.
     """
-    parts = F.slice(F.reverse(F.split(host, r"\.")), 1, 3)
-    words = F.split(F.element_at(parts, -1), "-", 5)
-    site = F.transform(F.array_except(F.array_union(parts, words), F.array(F.lit(""))), lambda x: F.concat(F.lit("host:"), x))
-    first = F.regexp_extract(path, "^/([^/]+)", 1)
-    return F.array_distinct(F.when(first != "", F.array_append(site, F.concat(F.lit("path:"), first))).otherwise(site))
+    labels, segments = F.split(host, r"\."), F.split(path, "/")
+    site = F.array_union(labels, F.split(host, r"[.-]"))
+    page = F.array_union(segments, F.split(path, r"[/._-]"))
+    bad = F.array_intersect(F.array_union(site, page), F.array(*map(F.lit, unwanted)).cast("array<string>"))
+
+    def told(kind: str, words: Column) -> Column:
+        return F.transform(F.array_remove(words, ""), lambda x: F.concat(F.lit(kind), x))
+
+    return F.array_distinct(F.concat(told("host:", site), told("path:", page), told("any:", bad)))
+
+
+def _count_combinations(size: int, smaller: set[tuple[str, ...]]):
+    """How often combinations of `size` tokens occur, if all their parts of one token less are in `smaller`."""
+    single = {t for s in smaller for t in s}
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            seen, blocked = Counter(), Counter()
+            for tokens, bad in zip(frame["tokens"], frame["is_blocked"]):
+                grown = [(t,) for t in sorted(set(tokens) if size == 1 else single.intersection(tokens))]
+                words = [t for t, in grown]
+                for k in range(2, size + 1):
+                    grown = [(*g, t) for g in grown for t in words if t > g[-1]
+                             and (k < size or all(part in smaller for part in combinations((*g, t), size - 1)))]
+                seen.update(grown)
+                if bad:
+                    blocked.update(grown)
+            if seen:
+                yield pd.DataFrame({"tokens": [list(g) for g in seen], "n": list(seen.values()), "blocked": [blocked[g] for g in seen]})
+    return count
 
 
 def mine_rules(examples: DataFrame, least_support: float = 0.001, least_confidence: float = 0.95) -> list[frozenset[str]]:
     """Token combinations that go with blocked urls, from `examples` (tokens array<string>, is_blocked boolean).
 
-    A combination is in at least the share `least_support` of the urls, so there are at most 256 over that
-    share of them. Without a blocked example there are none.
+    The blocked urls with a combination are at least the share `least_support` of all urls. Without a
+    blocked example there are none.
     """
-    marked = examples.select(F.when(F.col("is_blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
-    if marked.filter(F.array_contains("items", BLOCKED)).isEmpty():
-        return []
-    found = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(marked).associationRules
-    rules = {frozenset(r.antecedent): r.confidence for r in
-             found.filter(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent", "confidence").collect()}
-    kept: dict[frozenset[str], float] = {}
-    for rule in sorted(rules, key=lambda r: (len(r), sorted(r))):
-        if not any(rule - {t} in rules and rules[rule - {t}] >= rules[rule] for t in rule):
-            kept[rule] = rules[rule]
-    return list(kept)
+    least = max(1, least_support * examples.count())
+    rules: list[frozenset[str]] = []
+    smaller: set[tuple[str, ...]] = set()
+    for size in range(1, LONGEST_RULE + 1):
+        counts = (examples.select("tokens", "is_blocked").mapInPandas(_count_combinations(size, smaller), "tokens array<string>, n long, blocked long")
+                  .groupBy("tokens").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).filter(F.col("blocked") >= least).collect())
+        rules += [frozenset(r.tokens) for r in sorted(counts, key=lambda r: r.tokens) if r.blocked >= least_confidence * r.n]
+        smaller = {tuple(r.tokens) for r in counts if r.blocked < least_confidence * r.n}
+        if not smaller:
+            break
+    return rules
 
 
 def matches_rule(tokens: Column, rules: list[frozenset[str]]) -> Column:
@@ -96,11 +122,11 @@ def judge_urls(pages: DataFrame, rules: tuple = LISTED, unwanted: tuple[str, ...
 
     A url that a listed rule fits gets its verdict. Any other is blocked if its tokens hold a mined
     combination and allowed if not, as are null urls and those without `://`. Examples of blocked urls are
-    those that a listed rule blocks and those of sites with an unwanted word in their name.
+    those that a listed rule blocks and those with an unwanted word in their host's name or path.
     """
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    parsed = parsed.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    named = F.arrays_overlap("tokens", F.array(*(F.lit(f"host:{w}") for w in unwanted)))
+    parsed = parsed.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path"), unwanted))
+    named = F.exists("tokens", lambda t: t.startswith("any:"))
     mined = mine_rules(parsed.select("tokens", F.coalesce(F.col("listed.verdict") == "block", named).alias("is_blocked")))
     return (parsed.withColumn("mined_rule", matches_rule(F.col("tokens"), mined))
             .select("page_id", "host", "path", "listed.rule",

@@ -187,6 +187,15 @@ def test_url_verdicts(spark):
     assert [got[i][3] for i in range(4)] == [c[3] for c in list(cases.values())[:4]]
 
 
+def test_unwanted_words_count_anywhere_in_a_url(spark):
+    # made up for the test
+    urls = ["http://www.cheap-pills.com/", "http://casino-win.shop.example.com/", "http://a.org/en/casino-bonus/", "http://pills.example.org/x",
+            "http://b.org/net/", "http://" + ".".join(f"s{i}" for i in range(40)) + ".org/" + "/".join(f"p{i}" for i in range(40))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages).collect()}
+    assert [got[i] for i in range(6)] == ["block"] * 4 + ["allow"] * 2
+
+
 def test_block_labels_on_unseen_layouts():
     draw = random.Random(1)
     made = []
