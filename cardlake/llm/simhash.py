@@ -129,7 +129,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if max_bits > 5:
         raise ValueError("three bands cover up to 5 differing bits")
     marks = fix_partitions(fingerprints(docs, id_col, text_col, shingle_words))
-    nodes = fix_partitions(marks.filter("id is not null").groupBy("fingerprint").agg(F.min("id").alias("node")))
+    roots = _roots(marks.filter("id is not null"), max_bits, cell_rows)
+    return (marks.join(roots, "fingerprint", "left")
+            .select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                    F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")))
+
+
+def _roots(marks: DataFrame, max_bits: int, cell_rows: int) -> DataFrame:
+    """(fingerprint, component_id) of all fingerprints in `marks` (id, fingerprint)."""
+    nodes = fix_partitions(marks.groupBy("fingerprint").agg(F.min("id").alias("node")))
     met = nodes.mapInPandas(_at_anchors(max_bits), "anchor long, fingerprint long, node long")
     large = (met.groupBy("anchor").count().filter(F.col("count") > cell_rows)
              .select("anchor", F.ceil(F.col("count") / (cell_rows / 2)).cast("int").alias("slices")))
@@ -141,18 +149,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      "fingerprint", "node"))
     links = cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(_compare(max_bits), "a long, b long")
     components = connected_components(links)
-    roots = (nodes.join(components, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return (marks.join(roots, "fingerprint", "left")
-            .select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-                    F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")))
+    return (nodes.join(components, "node", "left")
+            .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, cell_rows: int = 20_000) -> DataFrame:
     """`docs` without near copies: of each group of linked documents the one with the smallest id stays.
 
-    Repeated rows of an id count as copies, so one of them stays; rows without an id are left out.
+    Only texts tell what is a copy: rows without an id are compared like any other, and rows that repeat an
+    id stay if their texts differ. A row with an id goes before one without.
     """
-    found = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    mark = "_row"
+    while mark in docs.columns:
+        mark += "_"
+    rows = docs.withColumn(mark, F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    marks = fix_partitions(fingerprints(rows, mark, "text", shingle_words))
+    # The smallest row key of a group can be that of any row, so the one that stays is chosen by its id.
+    ids = rows.select(F.col(mark).alias("id"), "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))
+    kept = (marks.distinct().join(_roots(marks, max_bits, cell_rows), "fingerprint").join(ids, "id")
+            .groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias(mark)))
+    return rows.join(kept, mark, "left_semi").dropDuplicates([mark]).select(docs.columns)

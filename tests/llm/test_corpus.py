@@ -52,7 +52,15 @@ def test_one_document_of_each_group_stays(docs):
     kept = simhash.keep_one_per_group(docs)
     ids = [r.doc_id for r in kept.collect()]
     assert kept.columns == docs.columns and len(ids) == len(set(ids))
-    assert set(ids) == {r.component_id for r in simhash.near_duplicates(docs).collect() if r.component_id is not None}
+    assert set(ids) == {r.component_id for r in simhash.near_duplicates(docs).collect()}
+
+
+def test_documents_without_an_id_of_their_own_stay(spark):
+    draw = random.Random(9)
+    a, b, c, d = (" ".join(words(draw, 80)) for _ in range(4))
+    rows = [(None, a), (None, b), (7, c), (7, d), (7, d), (8, c), (None, d)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (0, b), (7, c), (7, d)])
 
 
 def test_shared_passages_are_found_and_cut_once(docs):
