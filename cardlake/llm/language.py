@@ -158,8 +158,13 @@ def predict_languages(docs: DataFrame, docs_per_language: int = 1000) -> DataFra
 
 
 def keep_known_languages(docs: DataFrame, docs_per_language: int = 1000) -> DataFrame:
-    """`docs` without those whose language can't be told: null texts and texts without a letter."""
+    """`docs` without those whose language can't be told: null texts and texts without a letter.
+
+    That holds too if no document has a language to learn from.
+    """
     profiles = language_profiles(docs.filter(_fold("doc_id") != 1), docs_per_language=docs_per_language)
+    if profiles.empty:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     mark = "_language"
     while mark in docs.columns:
         mark += "_"

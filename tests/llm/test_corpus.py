@@ -63,6 +63,11 @@ def test_documents_without_an_id_of_their_own_stay(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (0, b), (7, c), (7, d)])
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "été", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.keep_known_languages(docs).collect()} == {1, 4}
+
+
 def test_shared_passages_are_found_and_cut_once(docs):
     found = passages.repeated_passages(docs).collect()
     assert {r.doc_id for r in found} >= set(range(61, 65)) | set(range(66, 72))
