@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.llm import (block_labeller, decontamination, inner_product_search, language, passages, sentencepiece_codec,
+from cardlake.llm import (block_labeller, decontamination, inner_product_search, language, language_model, passages, sentencepiece_codec,
                           sharding, simhash, toxicity, url_rules)
 
 
@@ -66,3 +66,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document."""
     return language.predict_languages(_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is under a word model of the corpus."""
+    return language_model.score_texts(_table(spark, folder, "documents"))
