@@ -5,8 +5,8 @@ state has no arc for a word, its failure arc leads to the next shorter context a
 one pass over a text from left to right, carrying the state, adds up its log-probability.
 
 The model of a whole corpus fits no single task. The documents are dealt into blocks, and each block gets the
-part of the automaton that its own texts can reach: it knows its own n-gram counts, and the corpus adds the
-counts of those n-grams that other blocks have too.
+part of the automaton that its own texts can reach: it knows its own n-gram counts, and is told how often the
+other blocks have the same n-grams. For that, the n-grams meet in buckets, each a range of their keys.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 2
 DISCOUNT = 0.7  # the share of a context's counts that goes to its shorter context
 PRIOR = 1.0  # which weighs as much as so many further counts
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_500_000
+BUCKET_GRAMS = 4_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,31 +34,38 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+def _parts(texts: pd.Series, most_chars: int = 4_000_000) -> Iterator[slice]:
+    """Slices of the texts of so many characters, or one longer text."""
+    group = (texts.str.len().fillna(0).cumsum() // most_chars).to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 class Grams:
     """The distinct n-grams of some texts. Each text ends with one end token, and no n-gram crosses it."""
 
-    def __init__(self, texts: list[str | None], order: int):
-        split = [(t or "").encode().lower().split() for t in texts]
-        self.lengths = np.array([len(t) + 1 for t in split], np.int64)
-        ends = np.cumsum(self.lengths) - 1
-        inner = np.ones(int(self.lengths.sum()), bool)
-        inner[ends] = False
-        ids, words = pd.factorize(np.array([w for t in split for w in t], object))
-        hashes = pd.util.hash_array(np.array([w.decode() for w in words], object), categorize=False) if len(words) else np.zeros(0, np.uint64)
-        self.word = np.full(len(inner), len(words))
-        self.word[inner] = ids
-        self.n_words = len(words) + 1
-        token = np.concatenate((hashes, [END]))[self.word]
+    def __init__(self, texts: pd.Series, order: int):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts.fillna(""), pa.large_string())))
+        words = split.flatten()
+        full = pc.not_equal(words, "")
+        before = np.concatenate(([0], np.cumsum(full.to_numpy(zero_copy_only=False))))
+        self.lengths = np.diff(before[split.offsets.to_numpy()]) + 1
+        coded = words.filter(full).dictionary_encode()
+        self.ends = np.cumsum(self.lengths) - 1
+        word = np.full(int(self.lengths.sum()), len(coded.dictionary))
+        inner = np.ones(len(word), bool)
+        inner[self.ends] = False
+        word[inner] = coded.indices.to_numpy()
+        hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+        hashes = np.concatenate((hashes.astype(np.uint64), [END]))
         #: For n = 1, 2 ...: the keys of the distinct n-grams, and which of them ends at each token (none: -1).
-        self.keys, self.at = [], []
-        whole, start = token, np.repeat(ends - self.lengths + 1, self.lengths)
-        for n in range(1, order + 1):
-            fits = np.arange(len(token)) - start >= n - 1
-            if n > 1:
-                whole = _scramble(np.concatenate(([np.uint64(0)], whole[:-1])) * GOLD + token)
-            keys, at = np.unique(whole[fits], return_inverse=True)
-            self.keys.append(keys)
-            self.at.append(np.full(len(token), -1))
+        self.keys, self.at = [hashes], [word]
+        start = np.repeat(self.ends - self.lengths + 1, self.lengths)
+        for n in range(2, order + 1):
+            fits = np.flatnonzero(np.arange(len(word)) - start >= n - 1)
+            at, grams = pd.factorize(self.at[-1][fits - 1] * len(hashes) + word[fits])
+            self.keys.append(_scramble(self.keys[-1][grams // len(hashes)] * GOLD + hashes[grams % len(hashes)]))
+            self.at.append(np.full(len(word), -1))
             self.at[-1][fits] = at
 
     def counts(self, taught: np.ndarray) -> list[np.ndarray]:
@@ -70,98 +80,113 @@ class Automaton:
     Without a context, a word's probability is (count + 1) / (tokens + distinct tokens + 1). After a context
     it is (1 - DISCOUNT) x count / (context's count + PRIOR), plus the backoff weight times the probability
     after the shorter context. The backoff weight is what the first part leaves over.
+
+    The known n-grams are the states, and each is the end of the arc of its last word. The arcs that may
+    be taken at a token are those of the n-grams that end there, so they are looked up for all tokens at once.
     """
 
     def __init__(self, grams: Grams, counts: list[np.ndarray], n_tokens: int, n_distinct: int):
-        order = len(counts)
-        self.n_words = grams.n_words
-        self.unknown = -float(np.log10(n_tokens + n_distinct + 1))
-        state = np.cumsum([1, *(len(c) for c in counts[:-1])])  # the first state of each length; state 0 has no context
-        self.failure, self.backoff = np.zeros(state[-1], np.int64), np.zeros(state[-1])
-        arcs, weights, targets, shorter = [], [], [], None
-        for n, (count, at) in enumerate(zip(counts, grams.at)):
-            place = np.zeros(len(count), np.int64)
-            ending = np.flatnonzero(at >= 0)
-            place[at[ending]] = ending  # one token where the n-gram ends
-            if n:
-                context, suffix = grams.at[n - 1][place - 1], grams.at[n - 1][place]
-                chance = (1 - DISCOUNT) * count / (counts[n - 1][context] + PRIOR) + rest[context] * shorter[suffix]
-                source = state[n - 1] + context
-            else:
-                chance, source = (count + 1) / (n_tokens + n_distinct + 1), np.zeros(len(count), np.int64)
-            down = state[n - 1] + suffix if n else np.zeros(len(count), np.int64)
-            if n < order - 1:
-                own = state[n] + np.arange(len(count))
-                rest = (PRIOR + DISCOUNT * count) / (PRIOR + count)
-                self.failure[own], self.backoff[own] = down, np.log10(rest)
-            known = count > 0
-            arcs.append((source * self.n_words + grams.word[place])[known])
-            weights.append(np.log10(chance[known]))
-            targets.append((own if n < order - 1 else down)[known])
-            shorter = chance
-        self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(sum(map(len, arcs)))))
-        self.weights, self.targets = np.concatenate(weights).tolist(), np.concatenate(targets).tolist()
-        self.failure, self.backoff = self.failure.tolist(), self.backoff.tolist()
-
-    def score(self, words: list[int]) -> float:
-        """The log10-probability of a text."""
-        arcs, weights, targets, failure, backoff, n_words = self.arcs.get, self.weights, self.targets, self.failure, self.backoff, self.n_words
-        total, state = 0.0, 0
-        for word in words:
-            arc = arcs(state * n_words + word)
-            while arc is None and state:
-                total += backoff[state]
-                state = failure[state]
-                arc = arcs(state * n_words + word)
-            if arc is None:
-                total += self.unknown
-            else:
-                total += weights[arc]
-                state = targets[arc]
+        self.grams, self.counts = grams, counts
+        chance = (counts[0] + 1) / (n_tokens + n_distinct + 1)
+        self.arcs, self.failures = [np.log10(chance)], [None]
+        for n in range(1, len(counts)):
+            at, shorter = grams.at[n], grams.at[n - 1]
+            token = np.zeros(len(counts[n]), np.int64)
+            token[at[at >= 0]] = np.flatnonzero(at >= 0)  # one place of each n-gram
+            context = counts[n - 1]
+            rest = (PRIOR + DISCOUNT * context) / (PRIOR + context)
+            before = shorter[token - 1]
+            chance = (1 - DISCOUNT) * counts[n] / (context[before] + PRIOR) + rest[before] * chance[shorter[token]]
+            self.arcs.append(np.where(counts[n] > 0, np.log10(chance), np.nan))
+            self.failures.append(np.log10(rest))
+
+    def score(self, begin: int, end: int) -> float:
+        """The log10-probability of the tokens from `begin` up to before `end`, a whole text."""
+        arcs = [a[at[begin:end]].tolist() for a, at in zip(self.arcs, self.grams.at)]
+        failures = [None, *([0.0, *f[at[begin:end - 1]].tolist()] for f, at in zip(self.failures[1:], self.grams.at))]
+        known, most = (self.counts[0][self.grams.at[0][begin:end]] > 0).tolist(), len(arcs) - 1
+        total, state = 0.0, 0  # the state is the known context of so many words
+        for token in range(end - begin):
+            weight = arcs[state][token]
+            while weight != weight:  # no arc
+                total += failures[state][token]
+                state -= 1
+                weight = arcs[state][token]
+            total += weight
+            state = min(state + 1, most) if known[token] else 0
         return total
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Longs as bytes, all highest bytes first and all lowest last, as small numbers compress well that way."""
+    return values.astype(">i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(">i8")[:, 0].astype(np.int64)
+
+
 def _fold(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % 7
 
 
 def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        grams = Grams(frame["text"].tolist(), 1)
-        yield pd.DataFrame({"word": grams.keys[0].view(np.int64), "n": np.bincount(grams.at[0], minlength=len(grams.keys[0])),
-                            "taught": grams.counts(~frame["held_out"].to_numpy(bool))[0]})
-
-
-def _gram_counts(order: int):
-    def count(docs: pd.DataFrame) -> pd.DataFrame:
-        grams = Grams(docs["text"].tolist(), order)
-        counts = grams.counts(~docs["held_out"].to_numpy(bool))
-        return pd.DataFrame({"key": np.concatenate(grams.keys).view(np.int64), "block": docs["block"].iloc[0], "n": np.concatenate(counts)})
-    return count
+        for part in _parts(frame["text"]):
+            grams, held_out = Grams(frame["text"].iloc[part], 1), frame["held_out"].to_numpy(bool)[part]
+            taught, = grams.counts(~held_out)
+            yield pd.DataFrame({"word": grams.keys[0].view(np.int64), "taught": taught, "held_out": grams.counts(held_out)[0]})
+
+
+def _in_order(grams: Grams, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys sorted, where each stood before, and where each bucket begins."""
+    keys = np.concatenate(grams.keys)
+    order = np.argsort(keys)
+    begins = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+    return keys[order], order, np.append(np.searchsorted(keys[order], begins), len(keys))
+
+
+def _ask(order: int, buckets: int):
+    def ask(docs: pd.DataFrame) -> pd.DataFrame:
+        grams = Grams(docs["text"], order)
+        keys, place, cuts = _in_order(grams, buckets)
+        counts = np.concatenate(grams.counts(~docs["held_out"].to_numpy(bool)))[place]
+        used = np.flatnonzero(np.diff(cuts))
+        slices = [slice(cuts[b], cuts[b + 1]) for b in used]
+        return pd.DataFrame({"bucket": used, "block": docs["block"].iloc[0], "counts": [_packed(counts[s]) for s in slices],
+                             "keys": [_packed(np.diff(keys[s], prepend=np.uint64(0)).view(np.int64)) for s in slices]})
+    return ask
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """How often all other blocks have each n-gram that a block asks for."""
+    keys = [np.cumsum(_unpacked(k)) for k in asked["keys"]]
+    counts = np.concatenate([_unpacked(c) for c in asked["counts"]])
+    gram, _ = pd.factorize(np.concatenate(keys))
+    others = np.bincount(gram, counts).astype(np.int64)[gram] - counts
+    ends = np.cumsum([len(k) for k in keys])
+    return asked[["bucket", "block"]].assign(others=[_packed(o) for o in np.split(others, ends[:-1])])
 
 
 def _scores(order: int, n_tokens: int, n_distinct: int):
-    def score(docs: pd.DataFrame, more: pd.DataFrame) -> pd.DataFrame:
-        if not len(docs):
-            return pd.DataFrame({"id": [], "held_out": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})
-        grams = Grams(docs["text"].tolist(), order)
-        counts = grams.counts(~docs["held_out"].to_numpy(bool))
-        told, total = more["key"].to_numpy(np.int64).view(np.uint64), more["total"].to_numpy(np.int64)
-        for keys, count in zip(grams.keys, counts):
-            at = np.minimum(np.searchsorted(keys, told), len(keys) - 1)
-            mine = keys[at] == told
-            count[at[mine]] = total[mine]
+    def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        grams = Grams(docs["text"], order)
+        own = grams.counts(~docs["held_out"].to_numpy(bool))
+        others = np.concatenate([_unpacked(o) for o in answers.sort_values("bucket")["others"]])
+        total = np.concatenate(own)
+        total[np.argsort(np.concatenate(grams.keys))] += others
+        counts = np.split(total, np.cumsum([len(c) for c in own])[:-1])
         automaton = Automaton(grams, counts, n_tokens, n_distinct)
-        first = np.cumsum(grams.lengths) - grams.lengths
-        of_token = counts[0][grams.at[0]]
+        first = grams.ends - grams.lengths + 1
         return pd.DataFrame({
-            "id": docs["id"], "held_out": docs["held_out"], "n_tokens": grams.lengths, "n_known": np.add.reduceat((of_token > 0).astype(np.int64), first),
-            "base_score": np.add.reduceat(np.log10(of_token + 1) + automaton.unknown, first),
-            "score": [automaton.score(grams.word[a:a + n].tolist()) for a, n in zip(first, grams.lengths)]})
+            "id": docs["id"], "held_out": docs["held_out"], "n_tokens": grams.lengths,
+            "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64)[grams.at[0]], first),
+            "base_score": np.add.reduceat(automaton.arcs[0][grams.at[0]], first),
+            "score": [automaton.score(a, b) for a, b in zip(first.tolist(), (grams.ends + 1).tolist())]})
     return score
 
 
-def score_texts(docs: DataFrame, order: int = ORDER, block_words: int = BLOCK_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER, block_words: int = BLOCK_WORDS, bucket_grams: int = BUCKET_GRAMS) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
     `score` is the log10-probability of the whole text under an n-gram model of `order` words, `base_score`
@@ -169,17 +194,19 @@ def score_texts(docs: DataFrame, order: int = ORDER, block_words: int = BLOCK_WO
     other than 2 by 7; the others are held out. Tokens are the words between ASCII white space, A-Z in lower
     case, and one end per text, so a null or empty text has one token. `n_known` tokens occur in the
     `train_tokens` tokens learned from. A null id counts as learned from; repeated rows are learned from and
-    scored one by one. Without rows to learn from, every token has probability 1 by itself.
+    scored one by one. Without rows to learn from, every token has probability 1 by itself. A task holds a
+    block of about `block_words` tokens, or one longer text.
     """
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce(_fold("doc_id") == 2, F.lit(False)).alias("held_out"), "text")
-    words = texts.select("held_out", "text").mapInPandas(_word_counts, "word long, n long, taught long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("taught").alias("taught"))
-    all_tokens, n_tokens, n_distinct = (x or 0 for x in words.agg(F.sum("n"), F.sum("taught"), F.count_if(F.col("taught") > 0)).first())
+    words = (texts.select("held_out", "text").mapInPandas(_word_counts, "word long, taught long, held_out long")
+             .groupBy("word").agg(F.sum("taught").alias("taught"), F.sum("held_out").alias("held_out")))
+    n_tokens, n_held, n_distinct = (x or 0 for x in words.agg(F.sum("taught"), F.sum("held_out"), F.count_if(F.col("taught") > 0)).first())
 
-    blocks = all_tokens // block_words + 1
+    blocks = (n_tokens + n_held) // block_words + 1
+    buckets = (n_tokens + n_held) * order // bucket_grams + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    counted = dealt.groupBy("block").applyInPandas(_gram_counts(order), "key long, block int, n int")
-    total = F.sum("n").over(Window.partitionBy("key"))
-    more = counted.withColumn("total", total).filter(F.col("total") > F.col("n")).select("block", "key", "total")
-    found = dealt.groupBy("block").cogroup(more.groupBy("block")).applyInPandas(
+    asked = dealt.groupBy("block").applyInPandas(_ask(order, buckets), "bucket int, block int, counts binary, keys binary")
+    answers = asked.groupBy("bucket").applyInPandas(_answer, "bucket int, block int, others binary")
+    found = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _scores(order, n_tokens, n_distinct), f"id {dict(texts.dtypes)['id']}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return found.select(F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

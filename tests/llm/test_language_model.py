@@ -44,12 +44,12 @@ def rows():
     return [*enumerate(texts), (200, None), (201, ""), (202, "A a\tA"), (3, texts[3]), (None, "a b"), (203, "long text " * 30_000)]
 
 
-@pytest.mark.parametrize("order, block_words", [(2, 1 << 20), (2, 20_000), (3, 9_000)])
-def test_scores_equal_brute_force_in_any_number_of_blocks(spark, rows, order, block_words):
+@pytest.mark.parametrize("order, block_words, bucket_grams", [(2, 1 << 20, 1 << 20), (2, 20_000, 9_000), (3, 9_000, 30_000)])
+def test_scores_equal_brute_force_in_any_number_of_blocks(spark, rows, order, block_words, bucket_grams):
     held = {i for i, _ in rows if i is not None and zlib.crc32(str(i).encode()) % 7 == 2}
     model = Model([t for i, t in rows if i not in held], order)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, score string").repartition(3)
-    got = sorted(score_texts(docs, order, block_words).collect(), key=lambda r: (r.doc_id or -1, r.n_tokens))
+    got = sorted(score_texts(docs, order, block_words, bucket_grams).collect(), key=lambda r: (r.doc_id or -1, r.n_tokens))
     assert len(got) == len(rows)
     for r, (i, text) in zip(got, sorted(rows, key=lambda r: (r[0] or -1, len(tokens(r[1]))))):
         t = tokens(text)
