@@ -14,12 +14,12 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import quality
 from cardlake.sources import schemas
-from cardlake.sources.tables import Tables
+from cardlake.sources.tables import Tables, typed_with_failures
 
 ROW_KINDS = ("required", "width", "enum", "range", "cross", "drift")
 STATS_DDL = "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint, violations bigint"
@@ -92,3 +92,40 @@ def write_ingest(tables: Mapping[str, DataFrame], out: str) -> dict[str, str]:
     quality.data_quality_report(tables).write.mode("errorifexists").parquet(os.path.join(out, "violations.parquet"))
     quality.union_all(stats).write.mode("errorifexists").parquet(os.path.join(out, "ingest_stats.parquet"))
     return snapshots
+
+
+def load_text_extracts(extracts: Mapping[str, DataFrame], out: str) -> DataFrame:
+    """Load extracts delivered as text; returns the values that aren't of their column's declared type.
+
+    Every extract is read once and written once, to `<out>/<table>`: rows that convert fully under
+    `complete=true`, the others under `complete=false` with the text of each failed column in `_unconverted`
+    and null in its place. `loaded_extract` reads them back. The result has one row (table_name, record_id, column_name,
+    raw_value) per value to repair, however often its row was delivered.
+    """
+    failed = []
+    for table, extract in extracts.items():
+        path = os.path.join(out, table)
+        loaded = typed_with_failures(extract, table).withColumn("complete", F.size("_unconverted") == 0)
+        loaded.write.mode("errorifexists").partitionBy("complete").parquet(path)
+        key = schemas.key_column(table)
+        received = F.filter("_unconverted", lambda x: x.column_name == key)
+        failed.append(quarantined_extract(extract.sparkSession, out, table)
+                      .select(F.lit(table).alias("table_name"), F.coalesce(quality.record_id(table), F.get(received, F.lit(0)).raw_value).alias("record_id"),
+                              F.explode("_unconverted").alias("v"))
+                      .select("table_name", "record_id", "v.column_name", "v.raw_value"))
+    return quality.union_all(failed).distinct()
+
+
+def _written(spark: SparkSession, out: str, table: str) -> DataFrame:
+    declared = ", ".join(f"{name} {dtype}" for name, dtype in schemas.column_types(table))
+    return spark.read.schema(f"{declared}, _unconverted array<struct<column_name:string,raw_value:string>>, complete boolean").parquet(os.path.join(out, table))
+
+
+def loaded_extract(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows of a table that `load_text_extracts` converted fully."""
+    return _written(spark, out, table).filter("complete").drop("_unconverted", "complete")
+
+
+def quarantined_extract(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The other rows, with the text received for each failed column in `_unconverted`."""
+    return _written(spark, out, table).filter("not complete").drop("complete")

@@ -1,10 +1,10 @@
 """Typed access to a folder of card platform tables.
 
 A folder holds one Parquet dataset per table, named `<table>.parquet`. Tables are
-read lazily and projected onto their declared schema with `try_cast`, so the
-scan keeps column pruning and filter pushdown (casts to the stored type are
-removed by the optimizer) and a value that does not convert becomes null
-instead of failing the job.
+read lazily and projected onto their declared schema, so the
+scan keeps column pruning and filter pushdown. A column stored under another type is
+converted without changing any value: one that the declared type can't hold
+exactly becomes null, and is reported with the text received where the caller asks for it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.lossless import converted
 from cardlake.sources import schemas
 
 
@@ -22,16 +23,16 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def typed(df: DataFrame, table: str) -> DataFrame:
-    """Project a raw DataFrame onto the declared columns and types of `table`."""
+def typed(df: DataFrame, table: str, *more: str) -> DataFrame:
+    """Project a raw DataFrame onto the declared columns and types of `table`, and the columns `more` as they are."""
     present = dict(df.dtypes)
     cols = []
     for name, dtype in schemas.column_types(table):
         if name in present:
-            cols.append(F.col(name).try_cast(dtype).alias(name) if present[name] != dtype else F.col(name))
+            cols.append(converted(name, present[name], dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *more)
 
 
 def unconverted(df: DataFrame, table: str) -> Column:
@@ -40,7 +41,7 @@ def unconverted(df: DataFrame, table: str) -> Column:
     `typed` leaves such values null; this keeps the text received, so that the row can be repaired.
     """
     present, none = dict(df.dtypes), F.lit(None).cast("struct<column_name:string,raw_value:string>")
-    found = [F.when(F.col(name).isNotNull() & F.col(name).try_cast(dtype).isNull(),
+    found = [F.when(F.col(name).isNotNull() & converted(name, present[name], dtype).isNull(),
                     F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("raw_value"))).otherwise(none)
              for name, dtype in schemas.column_types(table) if present.get(name, dtype) != dtype]
     return F.array_compact(F.array(*found)) if found else F.array().cast("array<struct<column_name:string,raw_value:string>>")
@@ -48,10 +49,7 @@ def unconverted(df: DataFrame, table: str) -> Column:
 
 def typed_with_failures(df: DataFrame, table: str) -> DataFrame:
     """The declared columns, and `_unconverted` for the values lost on the way."""
-    kept = df.withColumn("_unconverted", unconverted(df, table))
-    names = [(name, dtype) for name, dtype in schemas.column_types(table)]
-    present = dict(df.dtypes)
-    return kept.select(*[(F.col(n).try_cast(d) if n in present else F.lit(None).cast(d)).alias(n) for n, d in names], "_unconverted")
+    return typed(df.withColumn("_unconverted", unconverted(df, table)), table, "_unconverted")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
