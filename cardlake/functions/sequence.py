@@ -137,3 +137,35 @@ def forward_fill(df: DataFrame, key: str, order_cols: list[str], value: str, fil
     return (local.join(fx, ["_pid", key], "left")
             .withColumn(filled, F.coalesce(F.col(filled), F.col("_carry")))
             .drop("_pid", "_carry"))
+
+
+def running_total(df: DataFrame, key: str, order_cols: list[str], value: str, name: str) -> DataFrame:
+    """`name` = the sum of `value` over the rows of the same key up to and including each row, in order.
+
+    Rows are range-partitioned on (key, order), so a key with many rows spans several partitions. Each
+    partition sums up by itself; what a key brings along from the partitions before comes from a chain over
+    one row per partition. The order must tell any two rows of a key apart. Rows stay sorted within partitions.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    order = [key, *order_cols]
+    ranged = fix_partitions(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy("_pid", key).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn(name, F.sum(value).over(w))
+    ends = (local.groupBy("_pid").agg(F.min_by(key, F.struct(*order)).alias("first"),
+                                      F.max_by(F.struct(F.col(key).alias("key"), F.col(name).alias("total")), F.struct(*order)).alias("last"))
+            .orderBy("_pid").collect())
+    brought, before = [], None
+    for r in ends:
+        into = before["total"] if before and before["key"] == r["first"] else None
+        if into is not None:
+            brought.append((r["_pid"], r["first"], into))
+        before = {"key": r["last"]["key"], "total": r["last"]["total"]}
+        if into is not None and before["key"] == r["first"]:
+            before["total"] = into if before["total"] is None else into + before["total"]
+    if not brought:
+        return local.drop("_pid")
+    types = dict(local.dtypes)
+    fixes = F.broadcast(spark.createDataFrame(brought, f"_pid int, {key} {types[key]}, _brought {types[name]}"))
+    total = F.coalesce(F.col(name) + F.col("_brought"), F.col(name), F.col("_brought")).cast(types[name])
+    return local.join(fixes, ["_pid", key], "left").withColumn(name, total).drop("_pid", "_brought")

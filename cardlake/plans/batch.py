@@ -1,29 +1,34 @@
 """Command jobs that write their results as new table snapshots.
 
-A run writes into a fresh output folder: every table it changes gets a complete
-new snapshot (folder `<table>.parquet`), appended tables are written as the old
-rows plus the new ones, and each command's decisions are written once and read
-back before several tables are derived from them, so no decision is computed
-twice. The nightly batch chains ingest, the lifecycle-and-authorization
-timeline, issuance, design assignment and the four reports.
+A run writes into a fresh output folder: every table gets one complete snapshot
+(`<table>.parquet`), whether the run changed it or not, so the folder is what the
+next night starts from. Each command's decisions are written once, under `steps`,
+and read back before tables are derived from them.
+
+The outcome of every request, rejections included, goes to the `request_ledger`. Requests
+that it holds are left out before anything is decided, so running the same requests
+again changes no table.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import stable_uuid
 from cardlake.functions.sequence import dense_sequence
-from cardlake.operators import audit, authorization, designs, issuance, lifecycle, maintenance, reports
+from cardlake.operators import audit, authorization, card_production, designs, issuance, lifecycle, maintenance, reports, statements
 from cardlake.operators import replay as rp
 from cardlake.session import new_work_dir
 from cardlake.sources import ingest, schemas
 from cardlake.sources.tables import Tables, table_path, typed
 
-REJECTED_DDL = "request_id bigint, source string, error_code int, message string"
+LEDGER = "command string, request_id bigint, outcome string, source string, error_code int"
+#: Tables that only commands write: an extract folder doesn't have them.
+KEPT = {"request_ledger": LEDGER, **{t: ", ".join(f"{name} {dtype}" for name, dtype in schemas.column_types(t)) for t in ("audit_log", "card_status_history")}}
 
 
 class Output:
@@ -57,100 +62,105 @@ def rejected_rows(verdicts: DataFrame) -> DataFrame:
                                 F.coalesce(F.col("error_code").cast("string"), F.lit(""))).alias("message")))
 
 
-def recorded_id() -> Column:
-    """The transaction id under which an authorization request is recorded, the same in every run."""
-    return stable_uuid(F.lit("authorize_transactions"), F.lit("card_transactions"), "request_id")
+def outcomes(command: str, verdicts: DataFrame) -> DataFrame:
+    """The ledger rows of a command's decided requests."""
+    return verdicts.select(F.lit(command).alias("command"), "request_id", "outcome", "source", F.col("error_code").cast("int").alias("error_code"))
 
 
-def unrecorded_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Requests without a transaction of their own yet, so that a rerun neither records nor deducts them again."""
-    recorded = transactions.select(F.col("transaction_id").alias("_recorded"))
-    return requests.withColumn("_id", recorded_id()).join(recorded, F.col("_id") == F.col("_recorded"), "left_anti").drop("_id")
+def undecided(requests: DataFrame, ledger: DataFrame, command: str) -> DataFrame:
+    """Requests without an outcome of the command yet."""
+    return requests.join(ledger.filter(F.col("command") == command).select("request_id"), "request_id", "left_anti").select(*requests.columns)
 
 
 def new_transaction_rows(verdicts: DataFrame, parsed: DataFrame, columns: list[str]) -> DataFrame:
     rows = authorization.transaction_rows(verdicts, parsed)
-    rows = rows.withColumn("transaction_id", recorded_id())
+    rows = rows.withColumn("transaction_id", stable_uuid(F.lit("authorize_transactions"), F.lit("card_transactions"), "request_id"))
     return typed(rows, "card_transactions").select(*columns)
 
 
-def history_rows(status_rows: DataFrame, issued_history: DataFrame | None, start: int = 0) -> DataFrame:
+def history_rows(status_rows: DataFrame, issued: DataFrame, start: int = 0) -> DataFrame:
+    """The ledger rows of applied moves and of issued cards, numbered together from `start` + 1."""
     moves = lifecycle.applied_moves(status_rows).select(
         "request_id", "card_id", "previous_status", "new_status", "reason", "initiated_by", "operator_id",
         "channel", F.lit(None).cast("string").alias("ip_address"), F.col("requested_at").alias("changed_at"),
         F.lit(0).alias("_src"))
-    if issued_history is not None:
-        moves = moves.unionByName(issued_history.drop("requested_at").withColumn("_src", F.lit(1)))
-    ided = dense_sequence(moves, ["changed_at", "_src", "request_id"], "history_id", start)
-    return ided.select(*[c.name for c in schemas.columns("card_status_history")])
-
-
-def run_timeline(t: Tables, out: Output) -> Tables:
-    """Status changes, blocks and authorizations of the logs, replayed per card; writes the new snapshots."""
-    t = t.with_tables(auth_requests=unrecorded_requests(t["auth_requests"], t["card_transactions"]))
-    decided = out.write("timeline", "decisions", authorization.decide(
-        t["auth_requests"], t["cards"], t["card_accounts"], t["card_limits"], t["card_transactions"],
-        t["card_requests"]))
-    verdicts = authorization.decisions(decided)
-    status_rows = lifecycle.decided_status_rows(decided, rp.status_requests(t["card_requests"]))
-    parsed = rp.parsed_auth_requests(t["auth_requests"])
-    cards = out.write("timeline", "cards", lifecycle.upsert_cards_snapshot(t["cards"], status_rows))
-    accounts = authorization.apply_balances(t["card_accounts"], authorization.accepted_amounts(verdicts, parsed))
-    accounts = out.write("timeline", "card_accounts", t["card_accounts"].drop("available_balance", "pending_amount",
-                                                                              "balance", "updated_at")
-                         .join(accounts.drop("card_id"), "account_id").select(*t["card_accounts"].columns))
-    txn_cols = t["card_transactions"].columns
-    txns = out.write("timeline", "card_transactions", t["card_transactions"].unionByName(
-        new_transaction_rows(verdicts, parsed, txn_cols)))
-    out.write("timeline", "rejected_authorizations", rejected_rows(verdicts))
-    out.write("timeline", "rejected_status_changes", rejected_rows(status_rows))
-    out.write("timeline", "status_moves", lifecycle.applied_moves(status_rows))
-    out.write("timeline", "audit_cards", audit.audit_cards(t["cards"], status_rows))
-    return t.with_tables(cards=cards, card_accounts=accounts, card_transactions=txns)
-
-
-def run_issuance(t: Tables, out: Output) -> Tables:
-    decided = out.write("issuance", "issuance_decisions", issuance.decide_issuance(
-        t["issue_requests"], t["customers"], t["card_types"], t["design_templates"]))
-    cards = out.write("issuance", "cards_issued", t["cards"].unionByName(issuance.new_cards(decided)))
-    accounts = out.write("issuance", "card_accounts_issued",
-                         t["card_accounts"].unionByName(issuance.new_accounts(decided)))
-    limits = out.write("issuance", "card_limits", t["card_limits"].unionByName(issuance.new_limits(decided)))
-    new_designs = issuance.new_designs(decided)
-    designs_all = out.write("issuance", "card_designs_issued", t["card_designs"].unionByName(new_designs))
-    out.write("issuance", "rejected_issuance", rejected_rows(decided.select(
-        "request_id", "outcome", "source", "error_code")))
-    card_images = issuance.new_cards(decided)
-    unlinked = card_images.withColumn("design_id", F.lit(None).cast("string"))
-    logs = (audit._log(unlinked, "card", "cards", F.lit("INSERT"), F.col("card_id"), F.lit(None).cast("string"),
-                       audit.json_image(unlinked.columns), F.lit("SYSTEM"), F.col("created_at"))
-            .unionByName(audit._log(new_designs, "design", "card_designs", F.lit("INSERT"), F.col("design_id"),
-                                    F.lit(None).cast("string"), audit.json_image(new_designs.columns),
-                                    F.lit("SYSTEM"), F.col("created_at")))
-            .unionByName(audit._log(card_images.filter(F.col("design_id").isNotNull()), "card", "cards",
-                                    F.lit("UPDATE"), F.col("card_id"),
-                                    audit.json_image([F.lit(None).cast("string").alias(c) if c == "design_id"
-                                                      else F.col(c) for c in card_images.columns]),
-                                    audit.json_image(card_images.columns), F.lit("SYSTEM"), F.col("created_at"))))
-    out.write("issuance", "audit_issuance", logs)
-    out.write("issuance", "issued_history", issuance.new_history(decided))
-    return t.with_tables(cards=cards, card_accounts=accounts, card_limits=limits, card_designs=designs_all)
-
-
-def run_designs(t: Tables, out: Output) -> Tables:
-    decided = out.write("designs", "design_decisions", designs.decide_assignments(
-        t["card_requests"], t["cards"], t["card_types"], t["design_templates"]))
-    snapshot = out.write("designs", "card_designs", designs.designs_snapshot(t["card_designs"], decided))
-    counts = designs.template_download_counts(t["design_templates"], decided)
-    templates = out.write("designs", "design_templates", t["design_templates"].drop("download_count", "updated_at")
-                          .join(counts, "template_id").select(*t["design_templates"].columns))
-    out.write("designs", "audit_card_designs", audit.audit_card_designs(t["card_designs"], decided))
-    out.write("designs", "rejected_designs", rejected_rows(decided.select("request_id", "outcome", "source",
-                                                                          "error_code")))
-    return t.with_tables(card_designs=snapshot, design_templates=templates)
-
-
-def run_reports(t: Tables, out: Output) -> None:
+    moves = moves.unionByName(issuance.new_history(issued).drop("requested_at").withColumn("_src", F.lit(1)))
+    return (dense_sequence(moves, ["changed_at", "_src", "request_id"], "history_id", start)
+            .select(*[c.name for c in schemas.columns("card_status_history")]))
+
+
+class Night:
+    """One night's run: the tables it starts from, the steps' decisions, and the new snapshots."""
+
+    def __init__(self, tables: Tables, out: Output):
+        self.before, self.tables, self.out = tables, tables, out
+        self.changes: list[DataFrame] = []
+        self.decided: list[DataFrame] = []
+
+    def step(self, step: str, name: str, df: DataFrame) -> DataFrame:
+        return self.out.write(step, os.path.join("steps", name), df)
+
+    def replace(self, **tables: DataFrame) -> None:
+        self.tables = self.tables.with_tables(**tables)
+
+    def requests(self, table: str, command: str) -> DataFrame:
+        return undecided(self.before[table], self.before["request_ledger"], command)
+
+    def run_timeline(self) -> None:
+        """Status changes, blocks and authorizations, replayed together per card."""
+        t = self.tables
+        auth = self.requests("auth_requests", "authorization")
+        changes = self.requests("card_requests", "lifecycle").filter(F.col("kind") != "DESIGN")
+        decided = self.step("timeline", "decisions", authorization.decide(
+            auth, t["cards"], t["card_accounts"], t["card_limits"], t["card_transactions"], changes))
+        verdicts, parsed = authorization.decisions(decided), rp.parsed_auth_requests(auth)
+        self.moves = self.step("timeline", "status_changes", lifecycle.decided_status_rows(decided, rp.status_requests(changes)))
+        self.step("timeline", "rejected_authorizations", rejected_rows(verdicts))
+        self.step("timeline", "rejected_status_changes", rejected_rows(self.moves))
+        self.decided += [outcomes("authorization", verdicts), outcomes("lifecycle", self.moves)]
+        self.changes.append(audit.lifecycle_changes(t["cards"], self.moves))
+        balances = authorization.apply_balances(t["card_accounts"], authorization.accepted_amounts(verdicts, parsed)).drop("card_id")
+        kept = [c for c in t["card_accounts"].columns if c == "account_id" or c not in balances.columns]
+        accounts = t["card_accounts"].select(*kept).join(balances, "account_id").select(*t["card_accounts"].columns)
+        new = new_transaction_rows(verdicts, parsed, t["card_transactions"].columns)
+        self.replace(cards=lifecycle.upsert_cards_snapshot(t["cards"], self.moves), card_accounts=accounts,
+                     card_transactions=t["card_transactions"].unionByName(new))
+
+    def run_issuance(self) -> None:
+        t = self.tables
+        self.issued = decided = self.step("issuance", "issuance_decisions", issuance.decide_issuance(
+            self.requests("issue_requests", "issuance"), t["customers"], t["card_types"], t["design_templates"]))
+        self.step("issuance", "rejected_issuance", rejected_rows(decided))
+        self.decided.append(outcomes("issuance", decided))
+        self.changes.append(audit.issuance_changes(decided))
+        self.replace(cards=t["cards"].unionByName(issuance.new_cards(decided)), card_accounts=t["card_accounts"].unionByName(issuance.new_accounts(decided)),
+                     card_limits=t["card_limits"].unionByName(issuance.new_limits(decided)),
+                     card_designs=t["card_designs"].unionByName(issuance.new_designs(decided)))
+
+    def run_designs(self) -> None:
+        t = self.tables
+        decided = self.step("designs", "design_decisions", designs.decide_assignments(
+            self.requests("card_requests", "design").filter(F.col("kind") == "DESIGN"), t["cards"], t["card_types"], t["design_templates"]))
+        self.step("designs", "rejected_designs", rejected_rows(decided))
+        self.decided.append(outcomes("design", decided))
+        self.changes.append(audit.design_changes(t["card_designs"], decided))
+        counts = designs.template_download_counts(t["design_templates"], decided)
+        templates = t["design_templates"].drop("download_count", "updated_at").join(counts, "template_id").select(*t["design_templates"].columns)
+        self.replace(card_designs=designs.designs_snapshot(t["card_designs"], decided), design_templates=templates)
+
+    def write_tables(self) -> Tables:
+        """One snapshot per table, the logs continued; returns them as the next run will find them."""
+        before = self.before
+        last_id = before["card_status_history"].agg(F.max("history_id")).first()[0] or 0
+        self.replace(card_status_history=before["card_status_history"].unionByName(history_rows(self.moves, self.issued, last_id)),
+                     audit_log=before["audit_log"].unionByName(audit.audit_log(self.changes, audit.last_log_id(before["audit_log"]))),
+                     request_ledger=before["request_ledger"].unionByName(ingest.quality.union_all(self.decided)))
+        for name in (*schemas.EXTRACT_TABLES, *KEPT):
+            self.replace(**{name: self.out.write("tables", name, self.tables[name])})
+        return self.tables
+
+
+def write_reports(t: Tables, out: Output) -> None:
     out.write("reports", "transaction_summary_report", reports.transaction_summary_report(
         t["card_transactions"], t["cards"], t["card_types"]))
     out.write("reports", "active_cards_report", reports.active_cards_report(
@@ -161,28 +171,59 @@ def run_reports(t: Tables, out: Output) -> None:
         t["design_templates"], t["design_assets"], t["card_designs"]))
 
 
-def nightly_card_batch(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest, lifecycle and authorization timeline, issuance, designs and reports over the request logs.
+def nightly_card_batch(spark: SparkSession, base: str, out_dir: str | None = None, previous: str | None = None) -> DataFrame:
+    """Lifecycle, authorization, issuance, designs and reports over the request logs in `base`.
 
-    Returns the run's manifest: one row per table written with its row count.
+    The run starts from the output folder of the `previous` one, or without it from the extracts in `base`,
+    which are ingested first. Requests decided in an earlier run are skipped. Returns the run's manifest: one row
+    per table written with its row count.
     """
     root = out_dir or new_work_dir(spark, "nightly_card_batch")
+    requests = {name: Tables(spark, base)[name] for name in schemas.REQUEST_COLUMNS}
+    if previous:
+        start = Tables(spark, previous).with_tables(**requests, **{name: spark.read.schema(ddl).parquet(table_path(previous, name)) for name, ddl in KEPT.items()})
+    else:
+        ingest.write_ingest(Tables(spark, base), os.path.join(root, "ingest"))
+        clean = Tables(spark, os.path.join(root, "ingest", "snapshot"))
+        start = clean.with_tables(**requests, **{name: spark.createDataFrame([], ddl) for name, ddl in KEPT.items()})
     out = Output(spark, root)
-    raw = Tables(spark, base)
-    ingest.write_ingest(raw, os.path.join(root, "ingest"))
-    clean = Tables(spark, os.path.join(root, "ingest", "snapshot"))
-    t = clean.with_tables(auth_requests=raw["auth_requests"], card_requests=raw["card_requests"],
-                          issue_requests=raw["issue_requests"])
-    t = run_timeline(t, out)
-    t = run_issuance(t, out)
-    t = run_designs(t, out)
-    issued_history = spark.read.parquet(out.path("issued_history"))
-    status_moves = spark.read.parquet(out.path("status_moves"))
-    out.write("ledger", "card_status_history", history_rows(status_moves, issued_history))
-    run_reports(t, out)
+    night = Night(start, out)
+    night.run_timeline()
+    night.run_issuance()
+    night.run_designs()
+    write_reports(night.write_tables(), out)
     return out.manifest()
 
 
+def write_month_close(spark: SparkSession, base: str, out_dir: str, through: date = statements.LAST_MONTH) -> DataFrame:
+    """Statements and their lines, and the accounts with the balance of the last close."""
+    t = Tables(spark, base)
+    out = Output(spark, out_dir)
+    closed = out.write("close", "monthly_statements", statements.monthly_statements(t["card_transactions"], t["card_accounts"], through))
+    out.write("close", "statement_lines", statements.statement_lines(t["card_transactions"], t["card_accounts"], through))
+    out.write("close", "card_accounts", statements.accounts_after_close(t["card_accounts"], closed, through))
+    return closed
+
+
+def write_billing_checks(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Installments with what falls due per month, holds per day, and accounts whose pending amount differs from them."""
+    t = Tables(spark, base)
+    out = Output(spark, out_dir)
+    schedule = out.write("billing", "installment_schedule", statements.installment_schedule(t["card_transactions"]))
+    out.write("billing", "installments_due", statements.installments_due(schedule))
+    holds = out.write("billing", "account_holds_by_day", statements.account_holds_by_day(t["card_transactions"]))
+    out.write("billing", "pending_mismatches", statements.pending_mismatches(t["card_accounts"], holds))
+
+
+def write_print_file(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """The cards ready for printing, and those that must wait with the reason."""
+    t = Tables(spark, base)
+    out = Output(spark, out_dir)
+    judged = card_production.card_print_file(t["cards"], t["card_designs"], t["design_templates"], t["design_assets"])
+    judged.write.mode("errorifexists").partitionBy("outcome").parquet(out.path("card_print_file"))
+    return spark.read.parquet(out.path("card_print_file"))
+
+
 def write_deduplicated(spark: SparkSession, base: str, out_dir: str) -> None:
     """Deduplicated transaction history and authorization request log."""
     t = Tables(spark, base)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import batch
-from cardlake.operators import (audit, authorization, designs, guards, issuance, lifecycle, maintenance, quality,
-                                replay, reports, spend)
+from cardlake.operators import (audit, authorization, card_production, card_risk, designs, guards, issuance, lifecycle, maintenance,
+                                offers, quality, replay, reports, spend, statements)
 from cardlake.session import new_work_dir
 from cardlake.sources import ingest, requests
 from cardlake.streaming import card_streams
@@ -304,6 +304,14 @@ def audit_card_designs(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_card_designs(t["card_designs"], _assignments(t))
 
 
+def audit_log(spark: SparkSession, base: str) -> DataFrame:
+    """All changes of the lifecycle, design and issuance commands in one numbered log."""
+    t = _t(spark, base)
+    issued = issuance.decide_issuance(t["issue_requests"], t["customers"], t["card_types"], t["design_templates"])
+    return audit.audit_log([audit.lifecycle_changes(t["cards"], lifecycle.update_card_status(t["card_requests"], t["cards"])),
+                            audit.design_changes(t["card_designs"], _assignments(t)), audit.issuance_changes(issued)])
+
+
 def audit_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     after = lifecycle.upsert_cards_snapshot(t["cards"], lifecycle.update_card_status(t["card_requests"], t["cards"]))
@@ -372,3 +380,37 @@ def ingest_card_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def nightly_card_batch(spark: SparkSession, base: str) -> DataFrame:
     return batch.nightly_card_batch(spark, base)
+
+
+# Accounts, risk and production -------------------------------------------------------------
+
+def monthly_statements(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return statements.monthly_statements(t["card_transactions"], t["card_accounts"])
+
+
+def account_holds_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return statements.account_holds_by_day(_t(spark, base)["card_transactions"])
+
+
+def installment_schedule(spark: SparkSession, base: str) -> DataFrame:
+    return statements.installment_schedule(_t(spark, base)["card_transactions"])
+
+
+def limit_breaches(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return card_risk.limit_breaches(t["card_transactions"], t["card_limits"])
+
+
+def compromised_merchants(spark: SparkSession, base: str) -> DataFrame:
+    return card_risk.compromised_merchants(_t(spark, base)["card_transactions"])
+
+
+def product_offers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return offers.product_offers(t["customers"], t["card_types"], t["cards"])
+
+
+def card_print_file(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return card_production.card_print_file(t["cards"], t["card_designs"], t["design_templates"], t["design_assets"])

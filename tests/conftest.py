@@ -31,6 +31,8 @@ def _norm(v):
         return v
     if isinstance(v, Decimal):
         return v.normalize()
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return round(v, 9)
     return v

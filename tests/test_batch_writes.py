@@ -21,21 +21,21 @@ def test_nightly_batch_manifest(spark):
     manifest = {r["output"]: r["rows"] for r in batch.nightly_card_batch(spark, base, out).collect()}
     ingest = spark.read.parquet(os.path.join(out, "ingest", "ingest_stats.parquet"))
     written = {r["table_name"]: r["rows_written"] for r in ingest.collect()}
-    decided = manifest["decisions"]
+    decided = manifest["steps/decisions"]
     raw = Tables(spark, base)
     n_auth = raw["auth_requests"].select("request_id").distinct().count()
     n_status = raw["card_requests"].filter(F.col("kind").isin("STATUS", "BLOCK")).count()
     assert decided == n_auth + n_status
-    recorded = spark.read.parquet(table_path(out, "decisions")).filter(
+    recorded = spark.read.parquet(table_path(out, "steps/decisions")).filter(
         (F.col("kind") == 1) & (F.col("outcome") != "REJECTED")).count()
     assert manifest["card_transactions"] == written["card_transactions"] + recorded
-    assert manifest["cards"] == written["cards"]
-    issued = spark.read.parquet(table_path(out, "issuance_decisions")).filter(F.col("outcome") == "ISSUED").count()
-    assert manifest["cards_issued"] == manifest["cards"] + issued
+    issued = spark.read.parquet(table_path(out, "steps/issuance_decisions")).filter(F.col("outcome") == "ISSUED").count()
+    assert manifest["cards"] == written["cards"] + issued
     history = spark.read.parquet(table_path(out, "card_status_history"))
     ids = sorted(r["history_id"] for r in history.select("history_id").collect())
-    assert ids == list(range(1, len(ids) + 1))
-    assert manifest["card_status_history"] == manifest["status_moves"] + manifest["issued_history"]
+    moves = spark.read.parquet(table_path(out, "steps/status_changes")).filter("outcome = 'APPLIED'").count()
+    assert ids == list(range(1, moves + issued + 1))
+    assert manifest["request_ledger"] == n_auth + raw["card_requests"].count() + raw["issue_requests"].count()
 
 
 def test_purge_and_dedupe_writes(spark):

@@ -7,20 +7,50 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from cardlake.functions.sequence import neighbors
-from cardlake.plans import batch
-from cardlake.sources import ingest
+from cardlake.plans import batch, jobs
+from cardlake.sources import ingest, schemas
 from cardlake.sources.tables import Tables, table_path
 from conftest import data_dir
 
 
-def test_rerun_records_and_deducts_nothing_again(spark, tmp_path):
-    first = batch.run_timeline(Tables(spark, data_dir("sf0.001")), batch.Output(spark, str(tmp_path / "one")))
-    again = Tables(spark, data_dir("sf0.001")).with_tables(**{n: first[n] for n in ("cards", "card_accounts", "card_transactions")})
-    second = batch.run_timeline(again, batch.Output(spark, str(tmp_path / "two")))
-    for name, columns in (("card_transactions", ["transaction_id", "status", "amount"]),
-                          ("card_accounts", ["account_id", "available_balance", "pending_amount", "balance"])):
-        before, after = first[name].select(columns), second[name].select(columns)
-        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+def test_the_next_night_skips_decided_requests_and_continues_the_logs(spark, tmp_path):
+    base, first, again, later = data_dir("sf0.001"), *(str(tmp_path / n) for n in ("first", "again", "later"))
+    batch.nightly_card_batch(spark, base, first)
+    tables = (*schemas.EXTRACT_TABLES, *batch.KEPT)
+    ledger = spark.read.parquet(table_path(first, "request_ledger"))
+    assert {"AUTHORIZED", "DECLINED", "REJECTED", "APPLIED", "NO_OP", "ISSUED", "ASSIGNED"} <= {r.outcome for r in ledger.select("outcome").distinct().collect()}
+    batch.nightly_card_batch(spark, base, again, previous=first)
+    for name in tables:
+        before, after = (spark.read.parquet(table_path(folder, name)) for folder in (first, again))
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty(), name
+
+    # a made-up second night: the same logs, in which one card now asks to be cancelled
+    next_base = str(tmp_path / "requests")
+    card = spark.read.parquet(table_path(first, "cards")).filter("status = 'ACTIVE'").agg(F.min("card_id")).first()[0]
+    for name in schemas.REQUEST_COLUMNS:
+        log = spark.read.parquet(table_path(base, name))
+        if name == "card_requests":
+            one = log.filter("kind = 'STATUS'").limit(1).withColumns({"request_id": F.lit(10**9).cast("long"), "card_id": F.lit(card), "new_status": F.lit("CANCELLED"),
+                                                                      "initiated_by": F.lit("SUPPORT"), "channel": F.lit("APP"), "requested_at": F.to_timestamp(F.lit("2026-03-01"))})
+            log = log.unionByName(one)
+        log.write.parquet(table_path(next_base, name))
+    batch.nightly_card_batch(spark, next_base, later, previous=again)
+    logs = [[spark.read.parquet(table_path(folder, name)) for folder in (again, later)] for name in ("audit_log", "card_status_history")]
+    for (before, after), key in zip(logs, ("log_id", "history_id")):
+        added = after.exceptAll(before).collect()
+        assert [r[key] for r in added] == [before.count() + 1]
+    assert spark.read.parquet(table_path(later, "cards")).filter((F.col("card_id") == card) & (F.col("status") == "CANCELLED")).count() == 1
+
+
+def test_each_change_starts_from_the_image_the_last_one_left(spark):
+    rows = sorted(jobs.audit_log(spark, data_dir("sf0.01")).collect(), key=lambda r: r.log_id)
+    assert [r.log_id for r in rows] == list(range(1, len(rows) + 1))
+    assert all(a.changed_at <= b.changed_at for a, b in zip(rows, rows[1:]))
+    images = {}
+    for r in rows:
+        assert r.record_id not in images or r.old_values == images[r.record_id]
+        images[r.record_id] = r.new_values
+    assert {(r.table_name, r.operation) for r in rows} == {("cards", "INSERT"), ("cards", "UPDATE"), ("card_designs", "INSERT"), ("card_designs", "UPDATE")}
 
 
 def test_values_that_do_not_convert_are_quarantined_with_their_text(spark, tmp_path):
