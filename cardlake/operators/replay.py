@@ -18,13 +18,14 @@ microseconds.
 from __future__ import annotations
 
 import sys
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import CREDIT_TYPES, SPEND_TYPES, utc_date
+from cardlake.functions.columns import CREDIT_TYPES, SPEND_TYPES, utc_date, utc_timestamp
 from cardlake.functions.money import amount_valid, from_cents, parse_amount, to_cents
 from cardlake.operators.quality import row_rules
 from cardlake.operators.spend import daily_spend
@@ -753,10 +754,18 @@ def limit_state(limits: DataFrame) -> DataFrame:
                     to_cents("guard_single").alias("guard_single")))
 
 
-def auth_events(parsed: DataFrame, transactions: DataFrame, order_by: str = "requested_at") -> DataFrame:
-    """Authorization requests as replay events, with the allowance already used on their day."""
-    seed = daily_spend(transactions).select("card_id", "transaction_type", F.col("spend_date").alias("_day"),
-                                            to_cents("spend_amount").alias("seed"))
+def spend_on_request_days(parsed: DataFrame, transactions: DataFrame) -> DataFrame:
+    """`daily_spend` from the first to the last day of the requests; the scan skips the rest of the history."""
+    first, last = parsed.agg(F.min(utc_date("requested_at")), F.max(utc_date("requested_at"))).first()
+    if first is None:
+        return daily_spend(transactions.limit(0))
+    return daily_spend(transactions.filter((F.col("authorized_at") >= utc_timestamp(first.isoformat()))
+                                           & (F.col("authorized_at") < utc_timestamp((last + timedelta(days=1)).isoformat()))))
+
+
+def auth_events(parsed: DataFrame, spent: DataFrame, order_by: str = "requested_at") -> DataFrame:
+    """Authorization requests as replay events, with the allowance already used on their day from `spent`."""
+    seed = spent.select("card_id", "transaction_type", F.col("spend_date").alias("_day"), to_cents("spend_amount").alias("seed"))
     ev = parsed.select(
         F.lit(AUTH_EVENT).alias("kind"), "request_id", "card_id",
         F.unix_micros(order_by).alias("order_micros"),
@@ -828,12 +837,16 @@ def status_events(requests: DataFrame, order_by: str = "requested_at") -> DataFr
 
 def attach_state(events: DataFrame, cards: DataFrame, accounts: DataFrame | None,
                  limits: DataFrame | None) -> DataFrame:
-    """Give every event its card's starting state; accounts and limits are optional."""
-    ev = events.join(card_state(cards), "card_id", "left")
+    """Give every event its card's starting state; accounts and limits are optional.
+
+    The state is put together with one row per card first, so the events are joined only once.
+    """
+    state = card_state(cards)
     if accounts is not None:
-        ev = ev.join(account_state(accounts), "card_id", "left")
+        state = state.join(account_state(accounts), "card_id", "left")
     if limits is not None:
-        ev = ev.join(limit_state(limits), "card_id", "left")
+        state = state.join(limit_state(limits), "card_id", "left")
+    ev = events.join(state, "card_id", "left")
     return ev.select(*[F.col(c) if c in ev.columns else F.lit(None).alias(c) for c in EVENT_COLUMNS]) \
         .selectExpr(*[f"cast({f.split()[0]} as {f.split()[1]}) as {f.split()[0]}" for f in EVENT_SCHEMA.split(", ")])
 

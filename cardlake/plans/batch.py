@@ -18,13 +18,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import stable_uuid
 from cardlake.functions.sequence import dense_sequence
 from cardlake.operators import audit, authorization, card_production, designs, issuance, lifecycle, maintenance, reports, statements
 from cardlake.operators import replay as rp
 from cardlake.session import new_work_dir
 from cardlake.sources import ingest, schemas
-from cardlake.sources.tables import Tables, table_path, typed
+from cardlake.sources.tables import Tables, table_path
 
 LEDGER = "command string, request_id bigint, outcome string, source string, error_code int"
 #: Tables that only commands write: an extract folder doesn't have them.
@@ -72,12 +71,6 @@ def undecided(requests: DataFrame, ledger: DataFrame, command: str) -> DataFrame
     return requests.join(ledger.filter(F.col("command") == command).select("request_id"), "request_id", "left_anti").select(*requests.columns)
 
 
-def new_transaction_rows(verdicts: DataFrame, parsed: DataFrame, columns: list[str]) -> DataFrame:
-    rows = authorization.transaction_rows(verdicts, parsed)
-    rows = rows.withColumn("transaction_id", stable_uuid(F.lit("authorize_transactions"), F.lit("card_transactions"), "request_id"))
-    return typed(rows, "card_transactions").select(*columns)
-
-
 def history_rows(status_rows: DataFrame, issued: DataFrame, start: int = 0) -> DataFrame:
     """The ledger rows of applied moves and of issued cards, numbered together from `start` + 1."""
     moves = lifecycle.applied_moves(status_rows).select(
@@ -122,7 +115,7 @@ class Night:
         balances = authorization.apply_balances(t["card_accounts"], authorization.accepted_amounts(verdicts, parsed)).drop("card_id")
         kept = [c for c in t["card_accounts"].columns if c == "account_id" or c not in balances.columns]
         accounts = t["card_accounts"].select(*kept).join(balances, "account_id").select(*t["card_accounts"].columns)
-        new = new_transaction_rows(verdicts, parsed, t["card_transactions"].columns)
+        new = authorization.new_transactions(verdicts, parsed)
         self.replace(cards=lifecycle.upsert_cards_snapshot(t["cards"], self.moves), card_accounts=accounts,
                      card_transactions=t["card_transactions"].unionByName(new))
 

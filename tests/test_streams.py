@@ -2,14 +2,17 @@
 
 import os
 import tempfile
-
-from conftest import data_dir, rows_of
+import time
 from collections import Counter
 
-from cardlake.operators import authorization, guards, lifecycle, spend
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import data_dir, rows_of
+from cardlake.operators import authorization, lifecycle, replay
 from cardlake.plans import jobs
 from cardlake.sources.tables import Tables
-from cardlake.streaming import card_streams
+from cardlake.streaming import card_streams, outputs
 
 
 def same(a, b, cols=None):
@@ -74,3 +77,64 @@ def test_stream_authorize_restarts_from_checkpoint(spark):
     assert both.count() > n_first
     decided = authorization.decide(reqs, *args, order_by="received_at")
     same(both, authorization.decisions(decided).select(*authorization.DECISION_COLUMNS))
+
+
+def arriving(spark, name, folder, parts=3):
+    """A request log delivered in several files, in arrival order."""
+    log = Tables(spark, data_dir())[name]
+    path = os.path.join(folder, f"{name}.parquet")
+    edges = log.selectExpr("unix_micros(received_at) as t").approxQuantile("t", [n / parts for n in range(parts + 1)], 0.001)
+    for n, (low, high) in enumerate(zip(edges, edges[1:])):
+        micros = F.unix_micros("received_at")
+        log.filter((micros >= low if n == 0 else micros > low) & (micros <= high)).coalesce(1).write.mode("append").parquet(path)
+        time.sleep(1.1)  # the file source takes files in the order of their times
+    return log
+
+
+def test_authorization_in_small_batches_writes_all_outputs_once(spark, tmp_path, monkeypatch):
+    """The job is killed between two writes of a micro-batch, and once more after a commit that Spark doesn't know of."""
+    source, work = str(tmp_path / "in"), str(tmp_path / "out")
+    log = arriving(spark, "auth_requests", source)
+    t = Tables(spark, data_dir())
+    args = (t["cards"], t["card_accounts"], t["card_limits"], t["card_transactions"])
+    monkeypatch.setattr(outputs, "SUM_UP_AFTER", 2)
+    write, calls = outputs.StreamOutputs.write, []
+
+    def stopping(self, batch_id, tables):
+        calls.append(batch_id)
+        if len(calls) == 3:  # the second micro-batch, for the first time: only decisions get written
+            tables["decisions"].write.parquet(self._path("decisions", batch_id, "stopped"))
+            raise RuntimeError("stopped before the other tables")
+        write(self, batch_id, tables)
+        if len(calls) == 4:
+            raise RuntimeError("stopped after the commit")
+
+    monkeypatch.setattr(outputs.StreamOutputs, "write", stopping)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            card_streams.run_authorize(spark, source, work, *args, max_files_per_trigger=1)
+    decisions = card_streams.run_authorize(spark, source, work, *args, max_files_per_trigger=1)
+    assert calls == [-1, 0, 1, 1, 2]
+
+    decided = authorization.decide(log, *args, order_by="received_at")
+    verdicts, parsed = authorization.decisions(decided), replay.parsed_auth_requests(log)
+    same(decisions, verdicts.select(*authorization.DECISION_COLUMNS))
+    written = card_streams.authorization_outputs(spark, work)
+    same(written.read("card_transactions"), authorization.new_transactions(verdicts, parsed))
+    accepted = authorization.accepted_amounts(verdicts, parsed)
+    after = authorization.apply_balances(t["card_accounts"], accepted).join(accepted.select("account_id").distinct(), "account_id", "left_semi")
+    same(written.read("balances"), after, ["account_id", "available_balance", "pending_amount", "balance"])
+
+
+def test_status_changes_in_small_batches_write_history_and_cards(spark, tmp_path):
+    source, work = str(tmp_path / "in"), str(tmp_path / "out")
+    log, cards = arriving(spark, "card_requests", source), Tables(spark, data_dir())["cards"]
+    changes = card_streams.run_card_status(spark, source, work, cards, max_files_per_trigger=1)
+    rows = lifecycle.update_card_status(log, cards, order_by="received_at")
+    same(changes, rows.select(*lifecycle.STATUS_RESULT_COLUMNS))
+    written = card_streams.status_outputs(spark, work)
+    history = written.read("card_status_history")
+    same(history, lifecycle.status_history(rows), [c for c in history.columns if c != "history_id"])
+    assert sorted(r.history_id for r in history.select("history_id").collect()) == list(range(1, history.count() + 1))
+    moved = {r.card_id: r.new_status for r in lifecycle.last_move_per_card(rows, "received_at").collect()}
+    assert {r.card_id: r.status for r in written.read("cards").collect()} == moved
