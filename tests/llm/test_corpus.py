@@ -104,10 +104,10 @@ def test_a_passage_is_found_behind_a_line_that_stands_twice():
 
 
 def test_a_short_overlap_keeps_what_a_long_one_covers():
-    place = {"at": [30, 40], "low": [0, 20], "high": [60, 50], "other_at": [30, 45], "other_low": [0, 40], "other_high": [60, 55]}
-    rows = pd.DataFrame({"key": passages.EQUAL, "doc": 2, "other": 1, "pair": 7} | place)
-    found = pd.concat(passages._overlaps(46)(iter([rows])))
-    assert found[["low", "high"]].to_numpy().tolist() == [[0, 61]]
+    keys = [passages.EQUAL, passages.EQUAL + 8]
+    rows = pd.DataFrame({"key": np.repeat(keys, 2), "doc": [1, 2, 1, 2], "at": [30, 30, 45, 40], "low": [0, 0, 40, 20], "high": [60, 60, 55, 50]})
+    found = passages._link(rows, 46)
+    assert found.loc[found["other"] == 1, ["doc", "low", "high"]].to_numpy().tolist() == [[2, 0, 60]]
 
 
 @pytest.mark.parametrize("least", [1, 2, 7])
