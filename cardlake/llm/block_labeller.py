@@ -197,7 +197,8 @@ def fit_labeller(pages: DataFrame, sample_pages: int = 200, training_pages: int
 def extract_text(pages: DataFrame, html_col: str = "html", weights: dict[str, np.ndarray] | None = None) -> DataFrame:
     """(page_id, url, text, n_chars) of every page: the blocks labelled as article, two line ends between them.
 
-    Pages that are null, empty or without an article have an empty text.
+    Pages that are null, empty or without an article have an empty text. Malformed markup is read as browsers do, as
+    comments or text, and never ends the job; repeated rows are extracted one by one.
     """
     weights = weights or fit_labeller(pages.select(F.col(html_col).alias("html")))
 
@@ -214,9 +215,20 @@ def _texts(rows: list[str | None], weights: dict[str, np.ndarray], together: int
         pages = [blocks_of(html) for html in rows[low:low + together]]
         out = [""] * len(pages)
         order = sorted((k for k, p in enumerate(pages) if p), key=lambda k: len(pages[k]))
-        for part in np.array_split(order, 4) if order else ():  # pages of like length share a batch
-            if len(part):
-                chances = probabilities([features(pages[k]) for k in part], weights)
-                for k, chance in zip(part, chances):
-                    out[k] = "\n\n".join(b.text for b, c in zip(pages[k], chance) if c >= 0.5)
+        for part in _batches(order, [len(p) for p in pages]):
+            chances = probabilities([features(pages[k]) for k in part], weights)
+            for k, chance in zip(part, chances):
+                out[k] = "\n\n".join(b.text for b, c in zip(pages[k], chance) if c >= 0.5)
         yield from out
+
+
+def _batches(order: list[int], sizes: list[int], most_pages: int = 16, most_blocks: int = 4096) -> Iterator[list[int]]:
+    """Pages in order of their size, a few together; all of a batch are padded to its longest."""
+    part: list[int] = []
+    for k in order:
+        if part and (len(part) == most_pages or (len(part) + 1) * sizes[k] > most_blocks):
+            yield part
+            part = []
+        part.append(k)
+    if part:
+        yield part

@@ -30,6 +30,13 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Declarations in brackets; a malformed one is a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         if not self.parts:
             return
