@@ -23,6 +23,9 @@ SPEND_TYPES = ("PURCHASE", "CASH_ADVANCE", "CASH_WITHDRAWAL")
 # Types allowed to carry a zero or negative amount.
 CREDIT_TYPES = ("REFUND", "REVERSAL")
 
+# How row images write instants.
+JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def c(name) -> Column:
     return F.col(name) if isinstance(name, str) else name
@@ -109,7 +112,7 @@ def truncated_average(total, count, scale: int = 6) -> Column:
 def json_image(cols: list[str] | None = None, alias: str | None = None) -> Column:
     """JSON object of a row image; null members are left out and timestamps keep microseconds."""
     s = F.struct(*(cols or ["*"]))
-    j = F.to_json(s, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})
+    j = F.to_json(s, JSON_TIME)
     return j.alias(alias) if alias else j
 
 

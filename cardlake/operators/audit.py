@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import json_image, utc_timestamp
+from cardlake.functions.columns import JSON_TIME, json_image, utc_timestamp
 from cardlake.functions.sequence import dense_sequence
 from cardlake.operators import designs as dz
 from cardlake.operators import issuance
@@ -147,3 +147,17 @@ def audit_log(changes: list[DataFrame], start: int = 0) -> DataFrame:
 
 def last_log_id(log: DataFrame) -> int:
     return log.agg(F.max("log_id")).first()[0] or 0
+
+
+def as_of(today: DataFrame, log: DataFrame, key: str, table: str, at: datetime | str) -> DataFrame:
+    """A table as it stood at an instant, from today's rows and the audit log.
+
+    A record changed since then is what the old image of its first later change says; one that was added since
+    is left out, and one that was deleted since comes back. A change made exactly at the instant has happened.
+    """
+    later = (log.filter((F.col("table_name") == table) & (F.col("changed_at") > utc_timestamp(at))).groupBy(F.col("record_id").alias("_record"))
+             .agg(F.min_by(F.struct("old_values"), F.struct("changed_at", "log_id")).alias("_first")))
+    then = later.select("_record", F.from_json("_first.old_values", today.schema, JSON_TIME).alias("_then"))
+    both = today.join(then, F.col(key).cast("string") == F.col("_record"), "full_outer")
+    changed = F.col("_record").isNotNull()
+    return both.filter(~changed | F.col("_then").isNotNull()).select(*[F.when(changed, F.col("_then").getField(c)).otherwise(today[c]).alias(c) for c in today.columns])

@@ -7,7 +7,7 @@ cards, missing limits and unreadable amounts trigger nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import CREDIT_TYPES, SPEND_TYPES, first_failure
@@ -75,5 +75,20 @@ def tag_guard_failures(rows: DataFrame, cards: DataFrame, limits: DataFrame) ->
             .drop("card_status", "min_single"))
 
 
-def passing_rows(rows: DataFrame, failures: DataFrame) -> DataFrame:
-    return rows.join(failures.select("request_id"), "request_id", "left_anti")
+class RefusedRows(Exception):
+    """A batch that had to be free of guard failures had some."""
+
+
+def write_guarded(rows: DataFrame, cards: DataFrame, limits: DataFrame, out: str, strict: bool = False) -> int:
+    """Write incoming rows to `<out>/passed=true` and failing ones, with code and guard, to `<out>/passed=false`.
+
+    Failures are counted while writing, and returned. A `strict` batch with any raises RefusedRows instead; its rows
+    must not be taken over then.
+    """
+    seen = Observation()
+    tagged = tag_guard_failures(rows, cards, limits).withColumn("passed", F.col("error_code").isNull())
+    tagged.observe(seen, F.count_if(~F.col("passed")).alias("failed")).write.mode("errorifexists").partitionBy("passed").parquet(out)
+    failed = seen.get["failed"]
+    if strict and failed:
+        raise RefusedRows(f"{failed} rows break a transaction guard; see {out}/passed=false")
+    return failed

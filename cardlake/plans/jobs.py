@@ -13,7 +13,7 @@ from cardlake.plans import batch
 from cardlake.operators import (audit, authorization, card_production, card_risk, designs, guards, issuance, lifecycle, maintenance,
                                 offers, quality, replay, reports, spend, statements)
 from cardlake.session import new_work_dir
-from cardlake.sources import ingest, requests
+from cardlake.sources import deliveries, ingest, requests
 from cardlake.streaming import card_streams
 from cardlake.sources.tables import Tables
 
@@ -414,3 +414,9 @@ def product_offers(spark: SparkSession, base: str) -> DataFrame:
 def card_print_file(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return card_production.card_print_file(t["cards"], t["card_designs"], t["design_templates"], t["design_assets"])
+
+
+def load_daily_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """All deliveries of the folder loaded into a new history."""
+    t = _t(spark, base)
+    return deliveries.load_deliveries(t["card_transactions"], t["cards"], t["card_accounts"], f"{new_work_dir(spark, 'transactions')}/history")
