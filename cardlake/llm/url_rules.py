@@ -2,8 +2,8 @@
 
 The association rules are combinations of up to three url tokens that go with blocked urls. A combination
 must be frequent enough and nearly always blocked, and says nothing new if a part of it is a rule. They
-grow by one token at a time from frequent ones, so that urls may have any number of tokens. Each is filed under one of its tokens, so that a url is compared only with the rules
-that one of its own tokens leads to.
+grow by one token at a time from frequent ones, so that urls may have any number of tokens. Each is filed under
+one of its tokens, so that a url is compared only with the rules that one of its own tokens leads to.
 """
 
 from __future__ import annotations
@@ -122,12 +122,14 @@ def judge_urls(pages: DataFrame, rules: tuple = LISTED, unwanted: tuple[str, ...
 
     A url that a listed rule fits gets its verdict. Any other is blocked if its tokens hold a mined
     combination and allowed if not, as are null urls and those without `://`. Examples of blocked urls are
-    those that a listed rule blocks and those with an unwanted word in their host's name or path.
+    those with an unwanted word in their host's name or path. What a listed rule blocks is no example: it would teach
+    that other sites with the same ending or path are unwanted too. Repeated rows count and are judged one by one; of several
+    mined rules that fit, the one filed under the first token in text order is told.
     """
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parsed = parsed.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path"), unwanted))
     named = F.exists("tokens", lambda t: t.startswith("any:"))
-    mined = mine_rules(parsed.select("tokens", F.coalesce(F.col("listed.verdict") == "block", named).alias("is_blocked")))
+    mined = mine_rules(parsed.select("tokens", named.alias("is_blocked")))
     return (parsed.withColumn("mined_rule", matches_rule(F.col("tokens"), mined))
             .select("page_id", "host", "path", "listed.rule",
                     F.coalesce("listed.verdict", F.when(F.col("mined_rule").isNotNull(), "block").otherwise("allow")).alias("verdict"),
