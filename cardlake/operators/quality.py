@@ -168,13 +168,18 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame], child: str) -> list[DataFrame]:
+    """Per reference of `child`, the rows that point to no parent row.
+
+    Only distinct keys are shuffled to look for their parent. What is left is few keys as a rule, so Spark
+    can broadcast them to find their rows, and a key shared by many rows never gathers them in one task.
+    """
     frames = []
     for t, fk, parent, pk, _ in schemas.FOREIGN_KEYS:
         if t != child:
             continue
-        refs = tables[t].filter(F.col(fk).isNotNull()).select(record_id(t).alias("record_id"), F.col(fk).alias("_fk"))
         keys = tables[parent].select(F.col(pk).alias("_fk"))
-        frames.append(refs.join(keys, "_fk", "left_anti")
+        orphans = tables[t].select(F.col(fk).alias("_fk")).filter(F.col("_fk").isNotNull()).distinct().join(keys, "_fk", "left_anti")
+        frames.append(tables[t].select(record_id(t).alias("record_id"), F.col(fk).alias("_fk")).join(orphans, "_fk", "left_semi")
                       .select(F.lit(t).alias("table_name"), "record_id", F.lit(f"fk:{fk}").alias("rule")))
     return frames
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.columns import CREDIT_TYPES, SPEND_TYPES, utc_date, utc_timestamp
 from cardlake.functions.money import amount_valid, from_cents, parse_amount, to_cents
-from cardlake.operators.quality import row_rules
+from cardlake.operators.quality import row_rules, union_all
 from cardlake.operators.spend import daily_spend
 from cardlake.session import fix_partitions, reuse
 
@@ -318,10 +318,12 @@ def replay_partition(batches):
 # partitions, each replayed in parallel. The first card slice of a partition may continue
 # a slice of the previous partition; it is replayed from the card's starting state as a
 # guess while its Validity bounds are recorded. A chain over the per-partition summaries
-# (one or two per partition, so bounded by the partition count) then computes every
-# continued slice's true entering state: inside the bounds the slice's decisions stand
-# and its balances shift by the offset; outside, that slice alone is replayed again
-# from its now exact entering state.
+# (one or two per partition, so bounded by the partition count) hands each continued slice
+# the state its predecessor leaves: inside the bounds the slice's decisions stand and its
+# balances shift by the offset; outside, the slice is replayed again from that state. All such
+# slices are replayed at once, also those whose predecessor may still change: what a slice
+# leaves depends little on where it started (a used-up daily allowance stays used up), so
+# a few rounds settle a card however many partitions it covers.
 
 CHUNK_OUTPUT_DDL = OUTPUT_DDL + ", _pid int"
 CHUNK_SCHEMA = pa.schema(list(OUTPUT_SCHEMA) + [pa.field("_pid", pa.int32())])
@@ -344,7 +346,7 @@ def chunked_partition(overrides: dict):
         import json as _json
         out = {k: [] for k in names}
         state, current, pid, first_card, slice_idx = None, object(), None, None, -1
-        track, guess, last_day, first_info = None, None, None, None
+        track, guess, last_day = None, None, None
 
         def summary(kind_label, card, info):
             row = {k: None for k in names}
@@ -359,7 +361,7 @@ def chunked_partition(overrides: dict):
                 return
             info = {"exit": _exit_state(state, last_day), "account": bool(state.card_found and state.account_found)}
             if slice_idx == 0:
-                info.update(guess=guess, validity=track.to_json() if track else None, overridden=track is None)
+                info.update(guess=guess, validity=track.to_json())
                 summary("FIRST", current, info)
             if final:
                 summary("LAST", current, info)
@@ -376,13 +378,11 @@ def chunked_partition(overrides: dict):
                     current, slice_idx = e["card_id"], slice_idx + 1
                     state = CardState(e)
                     ov = overrides.get((pid, current))
-                    track = None
                     if ov is not None:
                         state.available, state.pending, state.balance = ov["a"], ov["p"], ov["b"]
                         state.spent = {(ov["day"], t): v for t, v in ov["spent"].items()}
-                    elif slice_idx == 0:
-                        track = Validity(e["day"])
-                    guess = {"a": state.available, "p": state.pending, "b": state.balance}
+                    if slice_idx == 0:
+                        track, guess = Validity(e["day"]), _exit_state(state, e["day"])
                 last_day = e["day"]
                 d = decide_authorization(state, e, track if slice_idx == 0 else None)
                 has_account = state.card_found and state.account_found
@@ -409,50 +409,67 @@ def chunked_partition(overrides: dict):
     return run
 
 
-def _offset(enter: dict, guess: dict) -> tuple[int, int, int]:
-    return enter["a"] - guess["a"], enter["p"] - guess["p"], enter["b"] - guess["b"]
+def _enter_slice(slice_run: dict, enter: dict) -> tuple[bool, tuple[int, int, int], dict]:
+    """A slice's last run seen from another entering state: whether its decisions stand, the offset of its
+    balances, and the state it leaves (an estimate if they don't stand)."""
+    guess, ends = slice_run["guess"], dict(slice_run["exit"])
+    bounds = Validity.from_json(slice_run["validity"])
+    spent = enter["spent"] if enter["day"] == bounds.first_day else {}
+    more = {t: spent.get(t, 0) - guess["spent"].get(t, 0) for t in set(spent) | set(guess["spent"])}
+    offset = tuple(enter[k] - guess[k] for k in "apb")
+    stands = bounds.holds(offset[0], offset[1], more)
+    ends.update({k: ends[k] + d for k, d in zip("apb", offset)})
+    if ends["day"] == bounds.first_day:
+        left = ends["spent"]
+        ends["spent"] = {t: left.get(t, 0) + more.get(t, 0) if stands else max(left.get(t, 0), spent.get(t, 0))
+                         for t in set(left) | set(more)}
+    return stands, offset, ends
+
+
+def chain_slices(slices: dict[int, dict]) -> tuple[dict, dict]:
+    """Walk partitions in order; returns the balance offsets of continued slices whose decisions stand, and the
+    entering states of those to replay again, both by (partition, card)."""
+    offsets, replays = {}, {}
+    card = leaves = None
+    for pid in sorted(slices):
+        own = slices[pid]
+        if own["card"] == card and own["first"]["account"]:
+            enter = leaves
+            stands, offset, leaves = _enter_slice(own["first"], enter)
+            if not stands:
+                replays[pid, card] = enter
+            elif any(offset):
+                offsets[pid, card] = offset
+        else:
+            leaves = own["first"]["exit"]
+        card = own["card"]
+        if own["last_card"] != card:
+            card, leaves = own["last_card"], own["last"]["exit"]
+    return offsets, replays
 
 
-def chain_slices(summaries: list[dict], exact_exits: dict):
-    """Walk partitions in order; returns (offsets of valid continued slices, slices to replay again with their
-    entering state, slices still waiting for an earlier replay)."""
-    by_pid: dict = {}
+def settle_slices(summaries: list[dict], replay_again) -> tuple[dict, dict, int]:
+    """Replay continued slices until each starts where its predecessor ends.
+
+    `replay_again(entering states, round)` returns the summaries of one more run. Returns the final balance offsets,
+    the round whose rows count for each slice replayed again, and the number of rounds. Every round settles at least the
+    first open slice, whose entering state is exact by then.
+    """
+    slices: dict[int, dict] = {}
     for r in summaries:
-        by_pid.setdefault(r["_pid"], {})[r["outcome"]] = r
-    offsets, replays, waiting = {}, {}, set()
-    exits = dict(exact_exits)
-    prev_pid = None
-    for pid in sorted(by_pid):
-        first, last = by_pid[pid]["FIRST"], by_pid[pid]["LAST"]
-        prev = by_pid[prev_pid]["LAST"] if prev_pid is not None else None
-        card = first["card_id"]
-        fi = first["info"]
-        key = (pid, card)
-        continued = prev is not None and prev["card_id"] == card and fi["account"]
-        if key in exits:
-            pass
-        elif not continued or fi["overridden"]:
-            exits[key] = fi["exit"]
-        else:
-            enter = exits.get((prev_pid, card))
-            if enter is None:
-                waiting.add(key)
-            else:
-                da, dp, db = _offset(enter, fi["guess"])
-                ds = enter["spent"] if enter["day"] == fi["validity"]["first_day"] else {}
-                if Validity.from_json(fi["validity"]).holds(da, dp, ds):
-                    offsets[key] = (da, dp, db)
-                    ex = dict(fi["exit"])
-                    ex.update(a=ex["a"] + da, p=ex["p"] + dp, b=ex["b"] + db)
-                    if ex["day"] == fi["validity"]["first_day"]:
-                        ex["spent"] = {t: ex["spent"].get(t, 0) + ds.get(t, 0) for t in set(ex["spent"]) | set(ds)}
-                    exits[key] = ex
-                else:
-                    replays[key] = enter
-        if last["card_id"] != card:
-            exits[(pid, last["card_id"])] = last["info"]["exit"]
-        prev_pid = pid
-    return offsets, replays, waiting, exits
+        own = slices.setdefault(r["_pid"], {})
+        own.update({"card": r["card_id"], "first": r["info"]} if r["outcome"] == "FIRST"
+                   else {"last_card": r["card_id"], "last": r["info"]})
+    counts_from, rounds = {}, 0
+    while True:
+        offsets, replays = chain_slices(slices)
+        if not replays:
+            return offsets, counts_from, rounds
+        rounds += 1
+        for r in replay_again(replays, rounds):
+            if r["outcome"] == "FIRST":
+                slices[r["_pid"]]["first"] = r["info"]
+        counts_from.update(dict.fromkeys(replays, rounds))
 
 
 def chunked_replay(events: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -474,48 +491,26 @@ def chunked_replay(events: DataFrame, partitions: int | None = None) -> DataFram
         return [{"_pid": r["_pid"], "card_id": r["card_id"], "outcome": r["outcome"],
                  "info": json.loads(r["source"])} for r in rows]
 
-    summaries = summaries_of(first)
-    chunked_replay.last_run = {"partitions": n, "rounds": 0, "replayed": 0, "shifted": 0}
-    replayed_parts = []
-    exact: dict = {}
-    offsets: dict = {}
-    replaced: set = set()
-    while True:
-        offs, replays, waiting, exits = chain_slices(summaries, exact)
-        offsets.update(offs)
-        if not replays:
-            break
-        keys = spark.createDataFrame([(p, c) for p, c in replays], "_pid int, card_id string")
-        again = (ranged.join(F.broadcast(keys), ["_pid", "card_id"], "left_semi")
-                 .mapInArrow(chunked_partition(replays), CHUNK_OUTPUT_DDL))
-        again = reuse(again)
-        for r in summaries_of(again):
-            if r["outcome"] == "LAST":
-                exact[(r["_pid"], r["card_id"])] = r["info"]["exit"]
-        replaced |= set(replays)
-        chunked_replay.last_run["rounds"] += 1
-        chunked_replay.last_run["replayed"] += len(replays)
-        replayed_parts.append(again.filter(F.col("kind") != SUMMARY_KIND))
-        for k in replays:
-            offsets.pop(k, None)
-        exact.update({k: v for k, v in exits.items() if k not in replays})
-    chunked_replay.last_run["shifted"] = len(offsets)
-    rows = first.filter(F.col("kind") != SUMMARY_KIND)
-    if replaced:
-        gone = spark.createDataFrame(sorted(replaced), "_pid int, card_id string")
-        rows = rows.join(F.broadcast(gone), ["_pid", "card_id"], "left_anti")
-    if offsets:
-        shift = spark.createDataFrame([(p, c, a, q, b) for (p, c), (a, q, b) in offsets.items()],
-                                      "_pid int, card_id string, _da bigint, _dp bigint, _db bigint")
-        rows = (rows.join(F.broadcast(shift), ["_pid", "card_id"], "left")
-                .withColumn("available", F.col("available") + F.coalesce("_da", F.lit(0)))
-                .withColumn("pending", F.col("pending") + F.coalesce("_dp", F.lit(0)))
-                .withColumn("balance", F.col("balance") + F.coalesce("_db", F.lit(0))))
+    runs = [first]
+
+    def replay_again(replays, _):
+        keys = spark.createDataFrame(list(replays), "_pid int, card_id string")
+        runs.append(reuse(ranged.join(F.broadcast(keys), ["_pid", "card_id"], "left_semi")
+                          .mapInArrow(chunked_partition(replays), CHUNK_OUTPUT_DDL)))
+        return summaries_of(runs[-1])
+
+    offsets, counts_from, rounds = settle_slices(summaries_of(first), replay_again)
+    chunked_replay.last_run = {"partitions": n, "rounds": rounds, "replayed": len(counts_from), "shifted": len(offsets)}
     cols = [f.split()[0] for f in OUTPUT_DDL.split(", ")]
-    out = rows.select(*cols)
-    for part in replayed_parts:
-        out = out.unionByName(part.select(*cols))
-    return out
+    rows = union_all([run.withColumn("_run", F.lit(k)) for k, run in enumerate(runs)]).filter(F.col("kind") != SUMMARY_KIND)
+    if not offsets and not counts_from:
+        return rows.select(*cols)
+    final = spark.createDataFrame([(*k, counts_from.get(k, 0), *offsets.get(k, (0, 0, 0))) for k in offsets.keys() | counts_from.keys()],
+                                  "_pid int, card_id string, _final int, _da bigint, _dp bigint, _db bigint")
+    rows = rows.join(F.broadcast(final), ["_pid", "card_id"], "left").filter(F.col("_run") == F.coalesce("_final", F.lit(0)))
+    for name, offset in (("available", "_da"), ("pending", "_dp"), ("balance", "_db")):
+        rows = rows.withColumn(name, F.col(name) + F.coalesce(offset, F.lit(0)))
+    return rows.select(*cols)
 
 
 # Chunked replay of status changes ---------------------------------------------------------
