@@ -1,18 +1,19 @@
 """Verdicts on page urls: a list of host and path rules, and association rules for all other urls.
 
-The association rules are combinations of up to three url tokens that go with blocked urls. A combination
-must be frequent enough and nearly always blocked, and says nothing new if a part of it is a rule. They
-grow by one token at a time from frequent ones, so that urls may have any number of tokens. Each is filed under
-one of its tokens, so that a url is compared only with the rules that one of its own tokens leads to.
+The association rules are combinations of url tokens that go with blocked urls, mined by Spark's FP-growth. A
+combination must be frequent enough and nearly always blocked, and says nothing new if a part of it is a rule. Of the
+rules that fit a url only the most frequent one is kept, so a word that merely stands beside an unwanted one
+blocks nothing. Each rule is filed under one of its tokens, so that a url is compared only with the rules that one of its
+own tokens leads to.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import combinations
+from math import ceil
 
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 LISTED = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 #: Words that mark a url as unwanted wherever they stand; urls with such words are examples of blocked ones.
 UNWANTED = ("casino", "pills", "bets", "adult", "spam", "ads")
-LONGEST_RULE = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -60,63 +60,70 @@ def url_tokens(host: Column, path: Column, unwanted: tuple[str, ...] = UNWANTED)
     return F.array_distinct(F.concat(told("host:", site), told("path:", page), told("any:", bad)))
 
 
-def _count_combinations(size: int, smaller: set[tuple[str, ...]]):
-    """How often combinations of `size` tokens occur, if all their parts of one token less are in `smaller`."""
-    single = {t for s in smaller for t in s}
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            seen, blocked = Counter(), Counter()
-            for tokens, bad in zip(frame["tokens"], frame["is_blocked"]):
-                grown = [(t,) for t in sorted(set(tokens) if size == 1 else single.intersection(tokens))]
-                words = [t for t, in grown]
-                for k in range(2, size + 1):
-                    grown = [(*g, t) for g in grown for t in words if t > g[-1]
-                             and (k < size or all(part in smaller for part in combinations((*g, t), size - 1)))]
-                seen.update(grown)
-                if bad:
-                    blocked.update(grown)
-            if seen:
-                yield pd.DataFrame({"tokens": [list(g) for g in seen], "n": list(seen.values()), "blocked": [blocked[g] for g in seen]})
-    return count
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """(items sorted, freq) of all token sets that at least `least` rows of `baskets` (items) hold."""
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / baskets.count())).fit(baskets)
+    return model.freqItemsets.select(F.array_sort("items").alias("items"), "freq")
 
 
 def mine_rules(examples: DataFrame, least_support: float = 0.001, least_confidence: float = 0.95) -> list[frozenset[str]]:
     """Token combinations that go with blocked urls, from `examples` (tokens array<string>, is_blocked boolean).
 
     The blocked urls with a combination are at least the share `least_support` of all urls. Without a
-    blocked example there are none.
+    blocked example there are none. The most frequent come first, then short ones, then by text.
+
+    Only tokens that are frequent among blocked urls and no rule by themselves are combined. Of tokens that always stand
+    together, such as the parts of one much repeated path, only the first by text is, as any combination holds for the others too.
     """
-    least = max(1, least_support * examples.count())
-    rules: list[frozenset[str]] = []
-    smaller: set[tuple[str, ...]] = set()
-    for size in range(1, LONGEST_RULE + 1):
-        counts = (examples.select("tokens", "is_blocked").mapInPandas(_count_combinations(size, smaller), "tokens array<string>, n long, blocked long")
-                  .groupBy("tokens").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).filter(F.col("blocked") >= least).collect())
-        rules += [frozenset(r.tokens) for r in sorted(counts, key=lambda r: r.tokens) if r.blocked >= least_confidence * r.n]
-        smaller = {tuple(r.tokens) for r in counts if r.blocked < least_confidence * r.n}
-        if not smaller:
-            break
-    return rules
+    least = max(1, ceil(least_support * examples.count()))
+    distinct = examples.select(F.array_distinct("tokens").alias("tokens"), "is_blocked")
+    tokens = (distinct.select(F.explode("tokens").alias("token"), "is_blocked", F.hash("tokens").cast("long").alias("row"))
+              .groupBy("token").agg(F.count("*").alias("n"), F.count_if("is_blocked").alias("blocked"), F.sum("row").alias("rows"))
+              .filter(F.col("blocked") >= least).collect())
+    found = {frozenset([t.token]): t.blocked for t in tokens if t.blocked >= least_confidence * t.n}
+    open_tokens: dict[tuple, str] = {}
+    for t in sorted(tokens, key=lambda t: t.token):
+        if frozenset([t.token]) not in found:
+            open_tokens.setdefault((t.n, t.blocked, t.rows), t.token)
+    if len(open_tokens) > 1:
+        known = F.array(*map(F.lit, open_tokens.values()))
+        baskets = distinct.select(F.array_intersect("tokens", known).alias("items"), "is_blocked").filter(F.size("items") > 1)
+        blocked = baskets.filter("is_blocked").select("items")
+        if not blocked.isEmpty():
+            sets = (_frequent_sets(blocked, least).withColumnRenamed("freq", "blocked").filter(F.size("items") > 1)
+                    .join(_frequent_sets(baskets.select("items"), least), "items"))
+            for r in sorted(sets.filter(F.col("blocked") >= least_confidence * F.col("freq")).collect(), key=lambda r: len(r["items"])):
+                items = frozenset(r["items"])
+                if not any(part < items for part in found):
+                    found[items] = r.blocked
+    return sorted(found, key=lambda rule: (-found[rule], len(rule), sorted(rule)))
 
 
 def matches_rule(tokens: Column, rules: list[frozenset[str]]) -> Column:
-    """The first mined rule that a url's tokens hold in full, as text; null if there is none."""
+    """The place in `rules` of the first rule that a url's tokens hold in full; null if there is none."""
     often = Counter(t for r in rules for t in r)
-    index: dict[str, list[frozenset[str]]] = defaultdict(list)
-    for rule in rules:
-        index[min(rule, key=lambda t: (often[t], t))].append(rule)
+    index: dict[str, list[tuple[int, frozenset[str]]]] = defaultdict(list)
+    for place, rule in enumerate(rules):
+        index[min(rule, key=lambda t: (often[t], t))].append((place, rule))
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("int")
     def match(rows: pd.Series) -> pd.Series:
         out = []
         for row in rows:
             own = set(row)
-            out.append(next((" ".join(sorted(r)) for t in sorted(own) for r in index.get(t, ()) if r <= own), None))
-        return pd.Series(out, dtype=object)
+            out.append(min((place for t in own for place, rule in index.get(t, ()) if rule <= own), default=None))
+        return pd.Series(out, dtype="Int32")
     return match(tokens)
 
 
+def leading_rules(examples: DataFrame, rules: list[frozenset[str]]) -> list[frozenset[str]]:
+    """Those of `rules` that are the first to fit some blocked example."""
+    if not rules:
+        return []
+    first = examples.filter("is_blocked").select(matches_rule(F.col("tokens"), rules).alias("place")).distinct()
+    return [rules[place] for place, in sorted(first.filter("place is not null").collect())]
+
+
 def judge_urls(pages: DataFrame, rules: tuple = LISTED, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
     """(page_id, host, path, rule, verdict, mined_rule) of every page.
 
@@ -124,13 +131,15 @@ def judge_urls(pages: DataFrame, rules: tuple = LISTED, unwanted: tuple[str, ...
     combination and allowed if not, as are null urls and those without `://`. Examples of blocked urls are
     those with an unwanted word in their host's name or path. What a listed rule blocks is no example: it would teach
     that other sites with the same ending or path are unwanted too. Repeated rows count and are judged one by one; of several
-    mined rules that fit, the one filed under the first token in text order is told.
+    mined rules that fit, the most frequent is told, and of equally frequent ones the shortest, then the first by text.
     """
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     parsed = parsed.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path"), unwanted))
     named = F.exists("tokens", lambda t: t.startswith("any:"))
-    mined = mine_rules(parsed.select("tokens", named.alias("is_blocked")))
-    return (parsed.withColumn("mined_rule", matches_rule(F.col("tokens"), mined))
+    examples = parsed.select("tokens", named.alias("is_blocked"))
+    mined = leading_rules(examples, mine_rules(examples))
+    told = F.array(*[F.lit(" ".join(sorted(rule))) for rule in mined]).cast("array<string>")
+    return (parsed.withColumn("mined_rule", F.get(told, matches_rule(F.col("tokens"), mined)))
             .select("page_id", "host", "path", "listed.rule",
                     F.coalesce("listed.verdict", F.when(F.col("mined_rule").isNotNull(), "block").otherwise("allow")).alias("verdict"),
                     "mined_rule"))
