@@ -15,13 +15,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
 SUFFIX = 4
-TABLE_BITS = 20
+TABLE_BITS = (12, 24)
 LANE = 256
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 RESULT = "n_words long, spans array<int>, items array<string>"
@@ -43,28 +44,49 @@ def _mix(numbers: np.ndarray, first: int, last: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TestStrings:
-    """Search tables for test strings of one length."""
+    """Search tables for test strings of one length, held as places in the benchmark's running text."""
     length: int
-    words: np.ndarray       # a row per test string, sorted by suffix hash
+    text: np.ndarray        # the benchmark's words
+    starts: np.ndarray      # of each test string, sorted by suffix hash
     suffixes: np.ndarray
     shift: np.ndarray       # by the hash of a block of neighbouring words
-    items: list[list[int]]  # the items that have each test string
+    items: np.ndarray       # the items of the first test string, then those of the second, ...
+    first_item: np.ndarray  # where each test string's items begin, and the end
 
     @property
     def block(self) -> int:
         return min(2, self.length)
 
+    def shifts(self, blocks: np.ndarray) -> np.ndarray:
+        return self.shift[_places(blocks, 0, self.block - 1, len(self.shift))]
 
-def _tables(length: int, strings: dict[tuple, set[int]]) -> TestStrings:
-    words = np.array(list(strings), np.int64).reshape(-1, length)
+
+def _places(numbers: np.ndarray, first: int, last: int, size: int) -> np.ndarray:
+    return _mix(numbers, first, last) >> np.uint64(65 - size.bit_length())
+
+
+def _tables(length: int, text: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> TestStrings:
+    """Tables for the strings of `length` words at `starts`; a string that occurs again is held once, with all its items."""
+    words = sliding_window_view(text, length)[starts]
     suffixes = _mix(words, max(0, length - SUFFIX), length - 1)
-    order = np.argsort(suffixes, kind="stable")
-    items = [sorted(x) for x in strings.values()]
-    block = min(2, length)
-    shift = np.full(1 << TABLE_BITS, length - block + 1, np.uint8)
+    order = np.lexsort((_mix(words, 0, length - 1), suffixes))
+    new = np.ones(len(order), bool)
+    new[1:] = (words[order[1:]] != words[order[:-1]]).any(axis=1)
+    pairs = np.unique(np.stack([np.cumsum(new) - 1, owners[order]], axis=1), axis=0)
+    block, (fewest, most) = min(2, length), TABLE_BITS
+    shift = np.full(1 << min(most, max(fewest, (len(order) * length).bit_length() + 1)), length - block + 1, np.uint8)
     for end in range(block - 1, length):
-        np.minimum.at(shift, _mix(words, end - block + 1, end) >> np.uint64(64 - TABLE_BITS), length - 1 - end)
-    return TestStrings(length, words[order], suffixes[order], shift, [items[i] for i in order])
+        np.minimum.at(shift, _places(words, end - block + 1, end, len(shift)), length - 1 - end)
+    kept = order[new]
+    return TestStrings(length, text, starts[kept], suffixes[kept], shift, pairs[:, 1].astype(np.int32),
+                       np.searchsorted(pairs[:, 0], np.arange(len(kept) + 1)).astype(np.int32))
+
+
+def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges from `low` up to `high`, each with the place of its range."""
+    n = high - low
+    owner = np.repeat(np.arange(len(n)), n)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(n) - n - low, n)
 
 
 def _find(numbers: np.ndarray, tests: TestStrings) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +95,7 @@ def _find(numbers: np.ndarray, tests: TestStrings) -> tuple[np.ndarray, np.ndarr
     stop, ends = at + LANE, []
     while len(at):
         blocks = np.stack([numbers[at - k] for k in reversed(range(tests.block))], axis=1)
-        shift = tests.shift[_mix(blocks, 0, tests.block - 1) >> np.uint64(64 - TABLE_BITS)]
+        shift = tests.shifts(blocks)
         ends.append(at[shift == 0])
         at = at + np.maximum(shift, 1)
         inside = at < np.minimum(stop, len(numbers))
@@ -83,10 +105,10 @@ def _find(numbers: np.ndarray, tests: TestStrings) -> tuple[np.ndarray, np.ndarr
     size = min(SUFFIX, tests.length)
     suffixes = _mix(np.stack([numbers[ends - k] for k in reversed(range(size))], axis=1), 0, size - 1)
     low, high = (np.searchsorted(tests.suffixes, suffixes, side) for side in ("left", "right"))
-    ends, which = np.repeat(ends, high - low), np.repeat(low, high - low)
-    which = which + np.arange(len(which)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+    owner, which = _spread(low, high)
+    ends = ends[owner]
     for k in range(tests.length):
-        same = numbers[ends - k] == tests.words[which, tests.length - 1 - k]
+        same = numbers[ends - k] == tests.text[tests.starts[which] + tests.length - 1 - k]
         ends, which = ends[same], which[same]
     return ends, which
 
@@ -94,15 +116,18 @@ def _find(numbers: np.ndarray, tests: TestStrings) -> tuple[np.ndarray, np.ndarr
 def _searcher(benchmark: list[tuple[str, str]]):
     """A UDF that adds the passages of these (item, text) rows to what earlier searches found in a text."""
     numbers: dict[bytes, int] = {}
-    strings: dict[int, dict[tuple, set[int]]] = defaultdict(lambda: defaultdict(set))
     names = sorted({item for item, _ in benchmark})
     place = {name: i for i, name in enumerate(names)}
-    for item, text in benchmark:
-        seq = [numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)]
-        size = min(WINDOW, len(seq))
-        for i in range(len(seq) - size + 1 if size else 0):
-            strings[size][tuple(seq[i:i + size])].add(place[item])
-    tables = [_tables(n, x) for n, x in sorted(strings.items())]
+    sequences = [np.fromiter((numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)), np.int32) for _, text in benchmark]
+    sizes = np.array([len(x) for x in sequences], np.int64)
+    lengths, begins = np.minimum(sizes, WINDOW), np.cumsum(sizes) - sizes
+    owners = np.array([place[item] for item, _ in benchmark], np.int32)
+    running = np.concatenate([*sequences, np.zeros(0, np.int32)])
+    tables = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        of = np.flatnonzero(lengths == length)
+        item, starts = _spread(begins[of], begins[of] + sizes[of] - length + 1)
+        tables.append(_tables(length, running, starts.astype(np.int32), owners[of][item]))
 
     def search_part(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, set[str]]]:
         found = [[numbers.get(w, 0) for w in words_of(t)] for t in texts]
@@ -114,7 +139,9 @@ def _searcher(benchmark: list[tuple[str, str]]):
             np.add.at(cover, ends - tests.length + 1, 1)
             np.add.at(cover, ends + 1, -1)
             owner = np.searchsorted(start, ends, side="right") - 1
-            pairs.update((int(o), i) for o, w in zip(owner, which) for i in tests.items[w])
+            owner, which = np.unique(np.stack([owner, which], axis=1), axis=0).T
+            row, at = _spread(tests.first_item[which], tests.first_item[which + 1])
+            pairs.update(zip(owner[row].tolist(), tests.items[at].tolist()))
         hit = np.cumsum(cover)[:-1] > 0
         items: dict[int, set[str]] = defaultdict(set)
         for o, i in pairs:
@@ -149,12 +176,13 @@ def _parts(texts: list[str | None], most_chars: int = 4_000_000) -> Iterator[tup
 
 
 def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, into: str, text_col: str = "text",
-                            block_chars: int = 20_000_000) -> DataFrame:
+                            block_chars: int = 5_000_000) -> DataFrame:
     """`docs` with the struct column `into`: n_words, spans and items.
 
     `spans` holds the first and the next-after-last word of each hit run in turn, `items` the ids of the
-    items with a test string in the text. The benchmark goes to the tasks in blocks of about `block_chars`
-    characters, each searched in a pass of its own over the same rows, so no task holds a larger one.
+    items with a test string in the text. The driver makes the search tables of about `block_chars` characters of the
+    benchmark at a time and hands them to the tasks, which search for one block after another in the same scan. A task holds
+    the tables of all blocks, some ten bytes for each character of the benchmark.
     Null and empty texts have no words and no hits; benchmark rows without an id or a word test nothing.
     """
     tests = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("item_id is not null and text is not null")
