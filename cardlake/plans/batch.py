@@ -23,6 +23,7 @@ from cardlake.operators import audit, authorization, card_production, designs, i
 from cardlake.operators import replay as rp
 from cardlake.session import new_work_dir
 from cardlake.sources import ingest, schemas
+from cardlake.sources.stored_table import StoredTable
 from cardlake.sources.tables import Tables, table_path
 
 LEDGER = "command string, request_id bigint, outcome string, source string, error_code int"
@@ -243,3 +244,20 @@ def write_repaired_designs(spark: SparkSession, base: str, out_dir: str) -> Data
     retired = out.write("repair", "retired_designs", designs.single_current_design(t["card_designs"]))
     out.write("repair", "card_designs", designs.repaired_designs(t["card_designs"], retired))
     return retired
+
+
+def write_card_changes(spark: SparkSession, base: str, store: str) -> StoredTable:
+    """Apply the status and block requests in `base` to the cards kept in `store`, writing only the cards that changed.
+
+    The first run stores the cards of `base`.
+    """
+    t = Tables(spark, base)
+    cards = StoredTable(spark, store, "card_id", ", ".join(f"{name} {dtype}" for name, dtype in schemas.column_types("cards")))
+    if not cards.commits():
+        cards.create(t["cards"])
+    before = cards.read()
+    moves = lifecycle.update_card_status(t["card_requests"], before)
+    moved = lifecycle.applied_moves(moves).select("card_id").distinct()
+    cards.upsert(lifecycle.upsert_cards_snapshot(before.join(moved, "card_id", "left_semi"), moves))
+    cards.compact()
+    return cards
