@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from cardlake.llm import best_products
+from cardlake.llm.hard_negatives import mine_hard_negatives
 from cardlake.llm.inner_product_search import top_products
 
 
@@ -32,7 +33,7 @@ def test_products_of_near_copies_equal_brute_force(spark, monkeypatch, seeds):
     assert {tuple(r) for r in top_products(table, seed_rows=seeds).collect()} == expected
 
 
-@pytest.mark.parametrize("search", [top_products])
+@pytest.mark.parametrize("search", [top_products, mine_hard_negatives])
 def test_copies_for_the_tasks_are_never_broadcast(spark, search):
     """Each task needs its own copy of the vectors asked for, which together outgrow the driver."""
     found = search(spark.createDataFrame(near_copies(20, 20), "vec_id long, label int, embedding array<double>"))
