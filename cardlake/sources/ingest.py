@@ -49,14 +49,14 @@ def table_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     return quality.union_all(frames).distinct()
 
 
-def table_stats(tables: Mapping[str, DataFrame], table: str, annotated: DataFrame | None = None) -> DataFrame:
-    a = annotated if annotated is not None else annotate(_received(tables, table), table)
+def table_stats(table: str, annotated: DataFrame, violations: DataFrame) -> DataFrame:
+    """One row of counts for a table, from its annotated rows and its part of the violations report."""
     zero = F.lit(0).cast("bigint")
-    counts = a.select(F.col("_copies").cast("bigint").alias("rows_read"),
-                      (F.size("_failed") == 0).cast("bigint").alias("rows_written"),
-                      (F.size("_failed") > 0).cast("bigint").alias("rows_quarantined"), zero.alias("violations"))
-    v = table_violations(tables, table).select(zero.alias("rows_read"), zero.alias("rows_written"),
-                                               zero.alias("rows_quarantined"), F.lit(1).cast("bigint").alias("violations"))
+    counts = annotated.select(F.col("_copies").cast("bigint").alias("rows_read"),
+                              (F.size("_failed") == 0).cast("bigint").alias("rows_written"),
+                              (F.size("_failed") > 0).cast("bigint").alias("rows_quarantined"), zero.alias("violations"))
+    v = violations.select(zero.alias("rows_read"), zero.alias("rows_written"),
+                          zero.alias("rows_quarantined"), F.lit(1).cast("bigint").alias("violations"))
     return (counts.unionByName(v).agg(*[F.sum(c).cast("bigint").alias(c) for c in
                                         ("rows_read", "rows_written", "rows_quarantined", "violations")])
             .select(F.lit(table).alias("table_name"), "rows_read", "rows_written", "rows_quarantined", "violations"))
@@ -64,7 +64,7 @@ def table_stats(tables: Mapping[str, DataFrame], table: str, annotated: DataFram
 
 def ingest_card_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows read, written, quarantined and the violations reported."""
-    return quality.union_all([table_stats(tables, t) for t in schemas.EXTRACT_TABLES])
+    return quality.union_all([table_stats(t, annotate(_received(tables, t), t), table_violations(tables, t)) for t in schemas.EXTRACT_TABLES])
 
 
 def write_ingest(tables: Mapping[str, DataFrame], out: str) -> dict[str, str]:
@@ -72,10 +72,12 @@ def write_ingest(tables: Mapping[str, DataFrame], out: str) -> dict[str, str]:
 
     The annotated rows of a table are written once, split by a partition column, so the
     extract is scanned once for all row rules; the snapshot and quarantine are the two halves.
+    The statistics count the violations in the written report, so that they are looked for once.
     Returns the folder of each clean snapshot.
     """
-    snapshots = {}
-    stats = []
+    snapshots, stats = {}, []
+    path = os.path.join(out, "violations.parquet")
+    quality.data_quality_report(tables).write.mode("errorifexists").parquet(path)
     for t in schemas.EXTRACT_TABLES:
         staged = os.path.join(out, "staged", t)
         (annotate(_received(tables, t), t).withColumn("quarantined", F.size("_failed") > 0)
@@ -88,8 +90,8 @@ def write_ingest(tables: Mapping[str, DataFrame], out: str) -> dict[str, str]:
                                                     *(["_unconverted"] if "_unconverted" in a.columns else []))
          .write.mode("errorifexists").parquet(os.path.join(out, "quarantine", f"{t}.parquet")))
         snapshots[t] = clean
-        stats.append(table_stats(tables, t, a.select(*cols, "_copies", "_failed")))
-    quality.data_quality_report(tables).write.mode("errorifexists").parquet(os.path.join(out, "violations.parquet"))
+        found = a.sparkSession.read.parquet(path).filter(F.col("table_name") == t)
+        stats.append(table_stats(t, a.select("_copies", "_failed"), found))
     quality.union_all(stats).write.mode("errorifexists").parquet(os.path.join(out, "ingest_stats.parquet"))
     return snapshots
 

@@ -82,3 +82,26 @@ def test_neighbors_do_not_depend_on_the_local_time_zone(spark, monkeypatch):
         time.tzset()
     times = [int(t.timestamp()) * 1_000_000 for _, t in rows]
     assert sorted(map(tuple, found)) == list(zip(times, [*times[1:], None]))
+
+
+def test_ingest_looks_for_violations_once_and_counts_what_it_wrote(spark, tmp_path, monkeypatch):
+    base, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    for name in ingest.schemas.EXTRACT_TABLES:
+        table = spark.read.parquet(table_path(data_dir("sf0.001"), name))
+        if name == "customers":  # made-up faults: ten rows delivered again, one key with two versions, and rows without a key
+            few = table.orderBy("customer_id").limit(10)
+            lost = few.withColumn("customer_id", F.lit(None).cast("string"))
+            table = table.unionByName(few).unionByName(few.limit(1).withColumn("first_name", F.lit("Other"))).unionByName(lost).unionByName(lost)
+        table.write.parquet(table_path(base, name))
+    tables = Tables(spark, base)
+    expected, searched = ingest.ingest_card_tables(tables), []
+    search = ingest.quality.unique_violations
+    monkeypatch.setattr(ingest.quality, "unique_violations", lambda df, table, **how: searched.append(table) or search(df, table, **how))
+    ingest.write_ingest(tables, out)
+    assert sorted(searched) == sorted(ingest.schemas.EXTRACT_TABLES)
+    stats = spark.read.parquet(os.path.join(out, "ingest_stats.parquet"))
+    assert stats.dtypes == expected.dtypes
+    assert sorted(stats.collect()) == sorted(expected.collect())
+    written = [spark.read.parquet(os.path.join(out, part, "customers.parquet")).select(tables["customers"].columns) for part in ("snapshot", "quarantine")]
+    rows = written[0].unionByName(written[1])
+    assert rows.exceptAll(tables["customers"].distinct()).isEmpty() and tables["customers"].distinct().exceptAll(rows).isEmpty()
